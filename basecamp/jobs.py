@@ -12,13 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basecamp.operators import reporting
+from basecamp.operators import analytics, quality, reporting
 from basecamp.plans.models import ModelSet
 from basecamp.sources import publish
 from basecamp.sources.raw import RawInputs
 from basecamp.sources.raw import scan_source as _scan_source
 from basecamp.sources.storage import output_root
+from basecamp.schemas import BOOKING_STATUSES
 
 AsOf = dt.date | str | None
 
@@ -119,3 +121,154 @@ def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return reporting.top_customers_by_spend(models(spark, data_dir).customer_metrics, k)
+
+
+# --- data checks ------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, data_dir: str, model: str = "stg_bookings", column: str = "booking_id") -> DataFrame:
+    """Repeated non-NULL values of a key column (default: staged booking ids)."""
+    return quality.check_unique(models(spark, data_dir).model(model), column)
+
+
+def check_not_null(spark: SparkSession, data_dir: str, model: str = "stg_bookings", column: str = "customer_id") -> DataFrame:
+    """Rows with a NULL in a required column (default: staged bookings without a customer)."""
+    return quality.check_not_null(models(spark, data_dir).model(model), column)
+
+
+def check_accepted_values(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = "stg_bookings",
+    column: str = "status",
+    values: tuple = BOOKING_STATUSES,
+) -> DataFrame:
+    """Values outside an accepted list (default: booking statuses)."""
+    return quality.check_accepted_values(models(spark, data_dir).model(model), column, values)
+
+
+def check_relationships(
+    spark: SparkSession,
+    data_dir: str,
+    child: str = "stg_payments",
+    column: str = "booking_id",
+    parent: str = "stg_bookings",
+    field: str = "booking_id",
+) -> DataFrame:
+    """Child rows whose reference finds no parent (default: payments of unknown bookings)."""
+    m = models(spark, data_dir)
+    return quality.check_relationships(m.model(child), column, m.model(parent), field)
+
+
+def quality_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The 35 declared checks over staging, core marts and reports: one row per check with its failures."""
+    m = models(spark, data_dir, as_of)
+    tables = {name: m.model(name) for name in {c.model for c in quality.DECLARED_CHECKS} | {c.parent for c in quality.DECLARED_CHECKS if c.parent}}
+    return quality.check_failures(tables, quality.DECLARED_CHECKS)
+
+
+# --- data health ------------------------------------------------------------
+
+
+def orphaned_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.orphaned_rows_report(m.stg_customers, m.stg_adventures, m.stg_bookings, m.stg_payments, m.stg_reviews)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.revenue_reconciliation(m.stg_bookings, m.stg_payments, m.fct_bookings, m.customer_metrics, m.adventure_reporting)
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.duplicate_delivery_report(RawInputs.from_folder(spark, data_dir).as_dict())
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_arrival_report(RawInputs.from_folder(spark, data_dir).as_dict())
+
+
+def quarantine_invalid_bookings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Classify every staged booking row; store valid rows and quarantined rows with their reason.
+
+    Writes ``quality.valid_bookings`` and ``quality.quarantined_bookings``
+    (replacing earlier rows) and returns both read back as one table with a
+    ``reason`` column that is NULL for valid rows.
+    """
+    m = models(spark, data_dir)
+    classified = analytics.quarantine_invalid_bookings(m.stg_bookings, m.stg_customers, m.stg_adventures)
+    base = output_root(spark, root)
+    valid = publish.publish_table(
+        classified.where(F.col("reason").isNull()).drop("reason"), "quality.valid_bookings", f"{base}/quality/valid_bookings"
+    )
+    quarantined = publish.publish_table(
+        classified.where(F.col("reason").isNotNull()), "quality.quarantined_bookings", f"{base}/quality/quarantined_bookings"
+    )
+    return valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
+
+
+def date_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.date_sanity_report(m.stg_bookings, m.stg_customers)
+
+
+# --- business reports -------------------------------------------------------
+
+
+def monthly_booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.monthly_booking_revenue(models(spark, data_dir).fct_bookings)
+
+
+def cancellation_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.cancellation_rate_by_category(m.dim_adventures, m.fct_bookings)
+
+
+def repeat_customer_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.repeat_customer_rate_by_country(m.customer_metrics, m.dim_customers)
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.payment_method_mix(models(spark, data_dir).stg_payments)
+
+
+def refund_rate_by_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.refund_rate_by_adventure(m.dim_adventures, m.fct_bookings, m.stg_payments)
+
+
+def rating_distribution_by_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.rating_distribution_by_adventure(m.stg_reviews, m.stg_bookings, m.dim_adventures)
+
+
+def booking_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.booking_cohort_retention(m.stg_bookings, m.stg_customers)
+
+
+def lead_time_by_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.lead_time_by_difficulty(m.stg_bookings, m.stg_adventures)
+
+
+def inactive_adventure_bookings(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    m = models(spark, data_dir)
+    return analytics.inactive_adventure_bookings(m.dim_adventures, m.fct_bookings, as_of)
+
+
+def status_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.status_transition_report(RawInputs.from_folder(spark, data_dir).bookings)
+
+
+def approx_distinct_customers_per_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_per_adventure(models(spark, data_dir).stg_bookings)
+
+
+def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_payment_quantiles(models(spark, data_dir).stg_payments)
+
+
+def frequent_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.frequent_adventures(models(spark, data_dir).stg_bookings)
