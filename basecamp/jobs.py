@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basecamp.operators import analytics, quality, reporting
+from basecamp.operators import analytics, generate, identity, quality, reporting, versions
+from basecamp.plans import build, incremental
 from basecamp.plans.models import ModelSet
-from basecamp.sources import publish
+from basecamp.sources import csv_files, publish
 from basecamp.sources.raw import RawInputs
 from basecamp.sources.raw import scan_source as _scan_source
-from basecamp.sources.storage import output_root
+from basecamp.sources.storage import new_version, output_root
 from basecamp.schemas import BOOKING_STATUSES
 
 AsOf = dt.date | str | None
@@ -272,3 +273,172 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.frequent_adventures(models(spark, data_dir).stg_bookings)
+
+
+# --- current-version tables and identity ------------------------------------
+
+
+def _fresh_location(spark: SparkSession, root: str | None, name: str) -> str:
+    """A new folder for one run of a job that keeps state of its own."""
+    return f"{output_root(spark, root)}/{name}/run-{new_version()}"
+
+
+def merge_booking_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the raw booking deliveries into the current-bookings table at ``target``; return it.
+
+    The table holds the latest delivered row of each booking.  Re-applying a
+    batch changes nothing.  Without ``target`` a new table location is used.
+    """
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).bookings, "booking_id", target or _fresh_location(spark, None, "current_bookings"), "current.bookings")
+
+
+def latest_customer_version(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the raw customer deliveries into the current-customers table at ``target``; return it."""
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).customers, "customer_id", target or _fresh_location(spark, None, "current_customers"), "current.customers")
+
+
+def _merge_current(spark: SparkSession, batch: DataFrame, key: str, location: str, name: str) -> DataFrame:
+    table = publish.VersionedTable(spark, location)
+    return table.commit(versions.merge_latest(table.current(), batch, key), name)
+
+
+def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped by shared (trimmed, lower-cased) e-mail addresses, directly or transitively."""
+    return identity.email_components(models(spark, data_dir).stg_customers)
+
+
+# --- files, views and tables ------------------------------------------------
+
+
+def write_csv(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Write staged reviews as CSV (review_id, booking_id, rating, review_text, review_date) and read them back."""
+    reviews = models(spark, data_dir).stg_reviews
+    columns = ["review_id", "booking_id", "rating", "review_text", "review_date"]
+    path = destination or f"{_fresh_location(spark, None, 'csv')}/stg_reviews"
+    csv_files.write_csv(reviews, path, columns)
+    return csv_files.read_written_csv(spark, path, reviews.select(*columns))
+
+
+def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the raw bookings as a catalog table and publish ``staging.stg_bookings`` over it."""
+    build.register_raw_inputs(spark, data_dir)
+    return publish.publish_view(spark, "staging.stg_bookings", "raw.raw_bookings", build.staging_view_columns("bookings"))
+
+
+def publish_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the adventure report as ``marts.adventure_reporting`` and read it back."""
+    return adventure_reporting(spark, data_dir, root)
+
+
+def publish_fact_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the booking fact partitioned by booking month (``marts.fct_bookings_by_month``); read it back.
+
+    A reader filtering on ``booking_month`` scans only those partitions.
+    """
+    fact = models(spark, data_dir).fct_bookings
+    by_month = fact.withColumn("booking_month", F.trunc("booking_date", "month"))
+    location = f"{output_root(spark, root)}/marts/fct_bookings_by_month"
+    return publish.publish_table(
+        by_month.repartition("booking_month"), "marts.fct_bookings_by_month", location, partition_by=["booking_month"]
+    ).select(*by_month.columns)
+
+
+def publish_layers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish raw tables, staging views and marts into the raw, staging and marts schemas."""
+    return build.publish_layers(spark, data_dir, root=root)
+
+
+# --- build and refresh jobs -------------------------------------------------
+
+
+def build_all_models(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    return build.build_all_models(spark, data_dir, root, as_of)
+
+
+def validated_build(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    return build.validated_build(spark, data_dir, root, as_of)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Daily full rebuild from the raw inputs in ``data_dir`` into ``root``."""
+    return build.full_refresh(spark, data_dir, root or f"{output_root(spark)}/refresh", as_of)
+
+
+def refresh_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None = None, stop_after: int = 7) -> DataFrame:
+    """A full refresh stopped after ``stop_after`` writes, then resumed; returns the resumed run's listing."""
+    base = root or _fresh_location(spark, None, "refresh_restart")
+    try:
+        build.full_refresh(spark, data_dir, base, stop_after=stop_after)
+    except build.RefreshStopped:
+        pass
+    return build.resume_refresh(spark, data_dir, base)
+
+
+def incremental_fact_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, t0=None, t1=None
+) -> DataFrame:
+    """Keep a stored booking fact current: a run up to ``t0``, then one over rows loaded in (t0, t1].
+
+    Both marks default to points of the load history (t1: the last load).
+    Returns the stored fact after the second run.
+    """
+    raw = RawInputs.from_folder(spark, data_dir)
+    if t0 is None or t1 is None:
+        default_t0, default_t1 = incremental.loaded_at_bounds(raw)
+        t0, t1 = t0 or default_t0, t1 or default_t1
+    store = incremental.FactStore(spark, root or _fresh_location(spark, None, "fact_store"))
+    store.update(raw, t0)
+    return store.update(raw, t1)
+
+
+# --- synthetic data ---------------------------------------------------------
+
+
+def _raw_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Row counts of the raw inputs: generated data is sized like the landed data."""
+    raw = RawInputs.from_folder(spark, data_dir).as_dict()
+    return {name: df.count() for name, df in raw.items()}
+
+
+def gen_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic customers as the landed customer table has rows."""
+    return generate.gen_customers(spark, _raw_counts(spark, data_dir)["customers"], seed)
+
+
+def gen_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic catalogue as large as the landed one."""
+    return generate.gen_adventures(spark, _raw_counts(spark, data_dir)["adventures"])
+
+
+def _gen_bookings(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    counts = _raw_counts(spark, data_dir)
+    adventures = generate.gen_adventures(spark, counts["adventures"])
+    return generate.gen_bookings(spark, counts["customers"], adventures, counts["bookings"], seed)
+
+
+def gen_bookings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """As many synthetic bookings as the landed booking table has rows, over generated customers and adventures."""
+    return _gen_bookings(spark, data_dir, seed)
+
+
+def gen_payments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Payments of the generated bookings."""
+    return generate.gen_payments(_gen_bookings(spark, data_dir, seed), seed)
+
+
+def gen_reviews(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Reviews of the generated bookings."""
+    return generate.gen_reviews(_gen_bookings(spark, data_dir, seed), seed)
+
+
+def generate_seed_dataset(spark: SparkSession, data_dir: str, destination: str | None = None, seed: int = 42) -> DataFrame:
+    """Generate a data set sized like the landed one and write it as five CSV folders; list their row counts."""
+    counts = _raw_counts(spark, data_dir)
+    tables = generate.generate_dataset(spark, counts["customers"], counts["adventures"], counts["bookings"], seed)
+    out = destination or _fresh_location(spark, None, "seeds")
+    rows = []
+    for name, df in tables.items():
+        path = f"{out}/raw_{name}"
+        csv_files.write_csv(df, path, df.columns)
+        rows.append((f"raw_{name}", spark.read.option("header", "true").csv(path).count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -1,21 +1,5 @@
 """Models and reports as ``DataFrame -> DataFrame`` functions.
 
-Next to the modules sit plain SQL statements (``<name>.sql``) that state
-what several of the models compute, over the raw tables registered under
-their own names.  The tests run them on DuckDB and compare.
+SQL statements describing several of them (``<name>.sql``) sit beside the
+modules; see ``basecamp.sql_files``.
 """
-
-from __future__ import annotations
-
-from pathlib import Path
-
-_HERE = Path(__file__).resolve().parent
-
-
-def sql_text(name: str) -> str:
-    """The SQL statement describing model ``name``, as stored beside this package."""
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
