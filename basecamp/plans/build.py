@@ -359,3 +359,23 @@ def publish_layers(
             models = models.with_marts(**{out.name: stored})
         rows.append((schema, out.name, out.kind, stored.count()))
     return spark.createDataFrame(rows, LAYERED_LISTING_SCHEMA)
+
+
+def load_raw_seeds(spark: SparkSession, csv_dir: str, root: str | None = None, schema: str = RAW_LAYER) -> DataFrame:
+    """Load the five raw CSV inputs (``<csv_dir>/raw_<name>``) into the raw tables; return the listing.
+
+    Every file is parsed with its declared schema and stored before any table
+    is published, so a wrong header or a malformed value raises an error and
+    publishes nothing.  Publishing replaces the previous rows of each table.
+    """
+    base = output_root(spark, root)
+    stored = {
+        name: publish.write_version(csv_files.load_raw_csv(spark, csv_dir, name), f"{base}/{schema}/{raw_table_name(name)}")
+        for name in RAW_NAMES
+    }
+    published = []
+    for name, location in stored.items():
+        table = f"{schema}.{raw_table_name(name)}"
+        publish.register_table(spark, table, location)
+        published.append(Published(schema, raw_table_name(name), "table", spark.table(table).count()))
+    return _listing(spark, published)
