@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basecamp.operators import analytics, generate, identity, quality, reporting, versions
+from basecamp.operators import analytics, generate, identity, learning, quality, reporting, versions
 from basecamp.plans import build, incremental
 from basecamp.plans.models import ModelSet
 from basecamp.sources import csv_files, publish
@@ -442,3 +442,26 @@ def generate_seed_dataset(spark: SparkSession, data_dir: str, destination: str |
         csv_files.write_csv(df, path, df.columns)
         rows.append((f"raw_{name}", spark.read.option("header", "true").csv(path).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# --- learned models ---------------------------------------------------------
+
+
+def _model_path(spark: SparkSession, name: str, root: str | None) -> str:
+    return f"{output_root(spark, root)}/models/{name}/v-{new_version()}"
+
+
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, root: str | None = None) -> DataFrame:
+    """Customers clustered into ``k`` spending and booking-behaviour segments; the model is saved."""
+    return learning.customer_segments(models(spark, data_dir).customer_metrics, k, model_path=_model_path(spark, "customer_segments", root))
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Cancellation probabilities for held-out finished bookings and open (confirmed) bookings."""
+    m = models(spark, data_dir)
+    return learning.cancellation_risk_model(m.stg_bookings, m.stg_adventures, _model_path(spark, "cancellation_risk", root))
+
+
+def review_rating_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted star rating for every review with text."""
+    return learning.review_rating_model(models(spark, data_dir).stg_reviews, _model_path(spark, "review_rating", root))
