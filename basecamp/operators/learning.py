@@ -189,7 +189,7 @@ def median_class(probability: Column, classes: int) -> Column:
     cumulative = F.lit(0.0)
     below = F.lit(0)
     for j in range(classes - 1):
-        cumulative = cumulative + p[j]
+        cumulative = cumulative + F.coalesce(F.try_element_at(p, F.lit(j + 1)), F.lit(0.0))
         below = below + F.when(cumulative < 0.5, 1).otherwise(0)
     return (below + 1).cast("int")
 
