@@ -465,3 +465,9 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, root: str | None
 def review_rating_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Predicted star rating for every review with text."""
     return learning.review_rating_model(models(spark, data_dir).stg_reviews, _model_path(spark, "review_rating", root))
+
+
+def payment_shortfall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed and confirmed bookings whose payments differ from list price times travellers."""
+    m = models(spark, data_dir)
+    return analytics.payment_shortfall_report(m.fct_bookings, m.dim_adventures)

@@ -15,14 +15,20 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basecamp.functions.joins import left_join_non_null
 from basecamp.functions.measures import as_date, count_where, days_between, money, ratio, utc_date
 from basecamp.schemas import BOOKING_STATUSES
 
 
 def _flag_matches(child: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Child rows with a boolean ``flag``: whether the non-NULL reference finds a parent key."""
-    keys = parent_keys.where(F.col("_k").isNotNull()).distinct().withColumn(flag, F.lit(True))
-    joined = child.join(keys, child[column] == keys["_k"], "left").drop("_k")
+    """Child rows with a boolean ``flag``: whether the non-NULL reference finds a parent key.
+
+    The distinct parent keys are the right side of a left join, so the child
+    side is preserved and a hot key on it can be split by adaptive execution;
+    rows with a NULL reference bypass the join.
+    """
+    keys = parent_keys.where(F.col("_k").isNotNull()).distinct().select(F.col("_k").alias(column), F.lit(True).alias(flag))
+    joined = left_join_non_null(child, keys, column)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -168,25 +174,31 @@ def date_sanity_report(stg_bookings: DataFrame, stg_customers: DataFrame, far_da
     """One row per booking row and broken date rule: trip before booking, booked before signup, trip far ahead.
 
     For ``booked_before_signup`` the signup shown is the latest signup date
-    among the customer's rows, the one the booking precedes.
+    among the customer's rows, the one the booking precedes.  Only that rule
+    needs the customers; it is an inner join, so bookings without a customer
+    never enter the shuffle.
     """
+    null_date = F.lit(None).cast("date")
+    columns = ["booking_id", "rule", "booking_date", "trip_date", "signup_date"]
+    own_rules = F.array(
+        F.when(F.col("trip_date") < F.col("booking_date"), F.lit("trip_before_booking")),
+        F.when(days_between("booking_date", "trip_date") > far_days, F.lit("trip_far_ahead")),
+    )
+    own = stg_bookings.select(
+        "booking_id", F.explode(F.filter(own_rules, lambda r: r.isNotNull())).alias("rule"),
+        "booking_date", "trip_date", null_date.alias("signup_date"),
+    )
     signup = (
-        stg_customers.where(F.col("customer_id").isNotNull())
+        stg_customers.where(F.col("customer_id").isNotNull() & F.col("signup_date").isNotNull())
         .groupBy("customer_id")
-        .agg(F.max("signup_date").alias("_signup"))
+        .agg(F.max("signup_date").alias("signup_date"))
     )
-    with_signup = stg_bookings.join(signup, "customer_id", "left")
-    null_date = F.lit(None).cast("date")
-    rules = F.array(
-        F.when(F.col("trip_date") < F.col("booking_date"), F.struct(F.lit("trip_before_booking").alias("rule"), null_date.alias("signup_date"))),
-        F.when(F.col("booking_date") < F.col("_signup"), F.struct(F.lit("booked_before_signup").alias("rule"), F.col("_signup").alias("signup_date"))),
-        F.when(
-            days_between("booking_date", "trip_date") > far_days,
-            F.struct(F.lit("trip_far_ahead").alias("rule"), null_date.alias("signup_date")),
-        ),
+    early = (
+        stg_bookings.join(signup, "customer_id", "inner")
+        .where(F.col("booking_date") < F.col("signup_date"))
+        .select("booking_id", F.lit("booked_before_signup").alias("rule"), "booking_date", "trip_date", "signup_date")
     )
-    exploded = with_signup.select("booking_id", "booking_date", "trip_date", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("_r"))
-    return exploded.select("booking_id", F.col("_r.rule").alias("rule"), "booking_date", "trip_date", F.col("_r.signup_date").alias("signup_date"))
+    return own.select(*columns).unionByName(early.select(*columns))
 
 
 def cumulative_counts(counts: DataFrame, groups: list[str], value: str, weight: str) -> DataFrame:
@@ -478,3 +490,39 @@ def frequent_adventures(stg_bookings: DataFrame, support: float = 0.01) -> DataF
     total = F.sum("approx_bookings").over(Window.partitionBy())
     shares = per_adventure.select("adventure_id", "approx_bookings", ratio(F.col("approx_bookings"), total).alias("share"))
     return shares.where(F.col("adventure_id").isNotNull() & (F.col("share") >= support))
+
+
+def payment_shortfall_report(fct: DataFrame, dim_adventures: DataFrame) -> DataFrame:
+    """Completed and confirmed fact rows whose payments differ from the amount due.
+
+    due_usd is the adventure's list price times the party size; shortfall_usd
+    is due minus paid (negative when overpaid).  state is ``unpaid``,
+    ``part_paid`` or ``overpaid``.  Rows whose amount due is unknown (no
+    price, no party size or an unknown adventure) are left out.
+    """
+    prices = dim_adventures.where(F.col("adventure_id").isNotNull()).groupBy("adventure_id").agg(
+        F.max("price_usd").alias("_price"), F.count(F.lit(1)).alias("_rows")
+    ).where(F.col("_rows") == 1)
+    rows = left_join_non_null(
+        fct.where(F.col("status").isin("completed", "confirmed")).select(
+            "booking_id", "adventure_id", "status", "num_travelers", "total_paid_usd"
+        ),
+        prices.drop("_rows"),
+        "adventure_id",
+    )
+    due = money(F.col("_price") * F.col("num_travelers"))
+    shortfall = money(due - F.col("total_paid_usd"))
+    state = (
+        F.when(F.col("total_paid_usd") == 0, "unpaid")
+        .when(F.col("total_paid_usd") < due, "part_paid")
+        .otherwise("overpaid")
+    )
+    return rows.where(due.isNotNull() & (due != F.col("total_paid_usd"))).select(
+        "booking_id",
+        "adventure_id",
+        "status",
+        due.alias("due_usd"),
+        F.col("total_paid_usd").alias("paid_usd"),
+        shortfall.alias("shortfall_usd"),
+        state.alias("state"),
+    )

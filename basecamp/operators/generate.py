@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basecamp.functions.draws import choice, date_between, uniform, uniform_int, weighted_choice
-from basecamp.schemas import MONEY
 
 # Invented given names and family names for generated customers.
 FIRST_NAMES = [

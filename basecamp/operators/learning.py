@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basecamp.functions.joins import left_join_non_null
 from basecamp.functions.measures import days_between, ratio
 
 HELD_OUT_MODULUS = 5
@@ -120,8 +121,10 @@ def risk_features(stg_bookings: DataFrame, stg_adventures: DataFrame) -> DataFra
     """Booking, adventure and earlier-history features for every staged booking row."""
     adventures = stg_adventures.where(F.col("adventure_id").isNotNull()).dropDuplicates(["adventure_id"])
     lead = days_between("booking_date", "trip_date").cast("double")
-    joined = stg_bookings.join(adventures.drop("adventure_name", "location"), "adventure_id", "left").join(
-        customer_history(stg_bookings), ["customer_id", "booking_date"], "left"
+    joined = left_join_non_null(
+        left_join_non_null(stg_bookings, adventures.drop("adventure_name", "location"), "adventure_id"),
+        customer_history(stg_bookings),
+        ["customer_id", "booking_date"],
     )
     prior = F.coalesce(F.col("prior_bookings"), F.lit(0)).cast("double")
     return joined.select(
