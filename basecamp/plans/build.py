@@ -30,7 +30,7 @@ from basecamp.plans.models import CORE_MODELS, REPORT_MODELS, STAGING_MODELS, Mo
 from basecamp.schemas import RAW_NAMES, RAW_SCHEMAS, STAGED_COLUMNS
 from basecamp.sources import csv_files, publish
 from basecamp.sources.raw import RawInputs, raw_path, raw_table_name
-from basecamp.sources.storage import hadoop_path_exists, output_root
+from basecamp.sources.storage import append_record, hadoop_path_exists, output_root, read_records
 
 LISTING_SCHEMA = "layer string, name string, kind string, row_count bigint"
 LAYERED_LISTING_SCHEMA = "schema string, name string, kind string, row_count bigint"
@@ -144,20 +144,24 @@ def _resolve_as_of(spark: SparkSession, as_of) -> dt.date:
 # --- full refresh with a run journal ----------------------------------------
 
 JOURNAL_SCHEMA = "run_id string, event string, as_of date, layer string, name string, kind string, row_count bigint, seq long"
+JOURNAL_FIELDS = ("run_id", "event", "as_of", "layer", "name", "kind", "row_count", "seq")
 
 
 class _Journal:
+    """Append-only record of a refresh's progress, one small file per event."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root}/_journal"
 
     def append(self, *rows: tuple) -> None:
-        self.spark.createDataFrame(list(rows), JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        for row in rows:
+            append_record(self.spark, self.path, dict(zip(JOURNAL_FIELDS, row)))
 
     def rows(self, run_id: str | None = None) -> list[Row]:
-        if not hadoop_path_exists(self.spark, self.path):
+        df = read_records(self.spark, self.path, JOURNAL_SCHEMA)
+        if df is None:
             return []
-        df = self.spark.read.schema(JOURNAL_SCHEMA).parquet(self.path)
         if run_id is not None:
             df = df.where(F.col("run_id") == run_id)
         return df.collect()

@@ -9,6 +9,7 @@ when none is set is one placed under the warehouse directory.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,36 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def append_record(spark: SparkSession, folder: str, record: dict) -> None:
+    """Add one small JSON record as its own file in ``folder``, visible only once complete.
+
+    Used for run journals and version logs: a handful of bytes per event,
+    written with the cluster's file system client rather than a Spark job.
+    The record is written under a hidden name and renamed into place, so a
+    reader never sees a partial record.
+    """
+    name = f"{new_version()}.json"
+    jvm, final, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    temporary = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_{name}.tmp")
+    stream = fs.create(temporary, False)
+    try:
+        stream.write(bytearray((json.dumps(record, default=str) + "\n").encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temporary, final):
+        raise OSError(f"could not publish record {final}")
+
+
+def read_records(spark: SparkSession, folder: str, schema: str):
+    """All records appended to ``folder`` as a DataFrame with ``schema`` (None when there are none)."""
+    if not hadoop_path_exists(spark, folder):
+        return None
+    return spark.read.schema(schema).json(f"{folder.rstrip('/')}/*.json")
