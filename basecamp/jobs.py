@@ -117,7 +117,8 @@ def top_adventures_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reporting.category_revenue_ranking(models(spark, data_dir).adventure_reporting)
+    """Per-category dense revenue ranks; the report's rows without its global rank, which is not needed."""
+    return reporting.category_revenue_ranking(models(spark, data_dir).adventure_metrics)
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -178,7 +179,7 @@ def orphaned_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     m = models(spark, data_dir)
-    return analytics.revenue_reconciliation(m.stg_bookings, m.stg_payments, m.fct_bookings, m.customer_metrics, m.adventure_reporting)
+    return analytics.revenue_reconciliation(m.stg_bookings, m.stg_payments, m.fct_bookings, m.customer_metrics, m.adventure_metrics)
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

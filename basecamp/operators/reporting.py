@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basecamp.functions.measures import count_where, money, ratio, weighted_mean
+from basecamp.functions.ranking import dense_rank_desc
 from basecamp.operators.marts import FACT_COLUMNS
 
 CUSTOMER_DIM_COLUMNS = [
@@ -137,12 +138,11 @@ def adventure_metrics(dim_adventures: DataFrame, fct: DataFrame) -> DataFrame:
 def adventure_reporting(metrics: DataFrame) -> DataFrame:
     """``adventure_metrics`` plus a global dense revenue rank, highest revenue first.
 
-    The rank needs one global ordering.  It runs over one row per adventure,
-    so its single sorted partition is bounded by the catalogue size, not by
-    the booking volume.
+    The rank is computed over range-partitioned distinct revenues (see
+    ``basecamp.functions.ranking``), so no single task has to sort the
+    whole report however large the catalogue grows.
     """
-    rank = F.dense_rank().over(Window.orderBy(F.col("total_revenue_usd").desc()))
-    return metrics.withColumn("revenue_rank", rank.cast("long"))
+    return dense_rank_desc(metrics, "total_revenue_usd", "revenue_rank").select(*metrics.columns, "revenue_rank")
 
 
 def top_adventures_by_revenue(report: DataFrame, k: int = 10) -> DataFrame:
