@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basecamp.functions.draws import choice, date_between, uniform, uniform_int, weighted_choice
+from basecamp.functions.ranking import dense_rank_desc
 
 # Invented given names and family names for generated customers.
 FIRST_NAMES = [
@@ -111,12 +112,12 @@ def gen_adventures(spark: SparkSession, n: int = 12) -> DataFrame:
 def gen_bookings(spark: SparkSession, n_customers: int, adventures: DataFrame, n: int = 90, seed: int = 42) -> DataFrame:
     """``n`` bookings over customers 1..n_customers and the given adventures, with the status mix.
 
-    Adventures are numbered by id and each booking draws a position; the
-    join to the catalogue brings the price, a helper column for payments.
+    Adventures are numbered by id (a distributed dense rank, so the
+    catalogue is never sorted in one task) and each booking draws a
+    position; the join to the catalogue brings the price, a helper column
+    for payments.
     """
-    catalogue = adventures.select(
-        F.row_number().over(Window.orderBy("adventure_id")).alias("_slot"), "adventure_id", "price_usd"
-    )
+    catalogue = dense_rank_desc(adventures.select("adventure_id", "price_usd"), "adventure_id", "_slot")
     n_adventures = catalogue.count()
     bid = F.col("booking_id")
     drawn = spark.range(1, n + 1).select(F.col("id").alias("booking_id")).select(
