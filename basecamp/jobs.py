@@ -472,3 +472,9 @@ def payment_shortfall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed and confirmed bookings whose payments differ from list price times travellers."""
     m = models(spark, data_dir)
     return analytics.payment_shortfall_report(m.fct_bookings, m.dim_adventures)
+
+
+def customer_value_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend curve of each first-booking cohort over the following months."""
+    m = models(spark, data_dir)
+    return analytics.customer_value_by_cohort(m.fct_bookings, m.stg_customers)
