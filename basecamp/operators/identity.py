@@ -2,7 +2,7 @@
 
 Customers and normalised addresses form a bipartite graph; the groups are its
 connected components.  Each round of min-label propagation is two grouped
-minimums and two joins, fully distributed; the driver only reads the number
+minimums and two joins, fully distributed; the Spark driver only reads the number
 of labels that changed.  The label table is checkpointed every round so the
 lineage stays one round deep, and a round that loses an executor is
 recomputed from the last checkpoint.
