@@ -23,7 +23,7 @@ from basecamp.operators import analytics, marts, staging
 from basecamp.operators.marts import BOOKING_COLUMNS, FACT_COLUMNS
 from basecamp.schemas import MONEY, RAW_SCHEMAS
 from basecamp.sources.raw import raw_path, read_raw
-from basecamp.sources.storage import checkpoint_dir, new_version, output_root
+from basecamp.sources.storage import append_record, checkpoint_dir, new_version, output_root, read_records
 from basecamp.streaming.sinks import EpochTable, KeyedChangelog, read_stream, run_until_caught_up, start_batches
 
 PAYMENT_TOTALS = T.StructType(
@@ -122,22 +122,75 @@ def streaming_review_summary(
     return log.current(REVIEW_SUMMARY)
 
 
+FACT_SCHEMA = T.StructType(
+    [f for f in LATEST_BOOKING.fields if f.name != "loaded_at"]
+    + [f for f in PAYMENT_TOTALS.fields if f.name != "booking_id"]
+    + [f for f in REVIEW_SUMMARY.fields if f.name != "booking_id"]
+)
+PROGRESS_SCHEMA = "fact_epoch long, bookings long, payments long, reviews long"
+
+
+def _max_epoch(log: KeyedChangelog, schema: T.StructType) -> int:
+    if not log.exists():
+        return -1
+    value = log.read(schema).agg(F.max("epoch")).first()[0]
+    return -1 if value is None else int(value)
+
+
+def upsert_fact_changes(
+    spark: SparkSession, paths: StreamPaths, bookings: KeyedChangelog, payments: KeyedChangelog, reviews: KeyedChangelog
+) -> KeyedChangelog:
+    """Upsert into the fact changelog the bookings whose state changed since the last upsert.
+
+    Only changelog batches newer than the recorded progress are read to find
+    the touched bookings (``epoch`` is a partition column, so older batches are
+    pruned); their fact rows are rebuilt from the current keyed states and
+    written as one new fact batch.  Progress is recorded after the write; a
+    rerun before that rewrites the same batch.
+    """
+    fact = KeyedChangelog(spark, paths.output("fact_changes"), "booking_id")
+    progress_dir = paths.output("fact_progress")
+    records = read_records(spark, progress_dir, PROGRESS_SCHEMA)
+    last = records.orderBy(F.col("fact_epoch").desc()).first() if records is not None else None
+    seen = {"bookings": -1, "payments": -1, "reviews": -1, "fact_epoch": -1} if last is None else last.asDict()
+    logs = {"bookings": (bookings, LATEST_BOOKING), "payments": (payments, PAYMENT_TOTALS), "reviews": (reviews, REVIEW_SUMMARY)}
+    newest = {name: _max_epoch(log, schema) for name, (log, schema) in logs.items()}
+    changed = [
+        log.read(schema).where(F.col("epoch") > seen[name]).select("booking_id")
+        for name, (log, schema) in logs.items()
+        if newest[name] > seen[name]
+    ]
+    if not changed:
+        return fact
+    touched = changed[0]
+    for more in changed[1:]:
+        touched = touched.unionByName(more)
+    touched = touched.where(F.col("booking_id").isNotNull()).distinct()
+    latest = bookings.current(LATEST_BOOKING).join(touched, "booking_id", "left_semi").select(*BOOKING_COLUMNS)
+    with_payments = marts.int_bookings_with_payments(latest, payments.current(PAYMENT_TOTALS).join(touched, "booking_id", "left_semi"))
+    rows = marts.fct_bookings(with_payments, reviews.current(REVIEW_SUMMARY).join(touched, "booking_id", "left_semi"))
+    epoch = int(seen["fact_epoch"]) + 1
+    fact.write(rows.select(*FACT_COLUMNS), epoch)
+    append_record(spark, progress_dir, {"fact_epoch": epoch, **newest})
+    return fact
+
+
 def streaming_current_fact(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Current booking fact from three streams: latest booking version, payment totals, review summary.
 
     Each stream keeps its own keyed state; rows may arrive before their
-    booking.  The fact is one row per booking: its latest delivered version
-    with the payment and review state of that booking attached.
+    booking.  After the streams catch up, the bookings whose state changed
+    are upserted into the fact (a keyed changelog), which holds one row per
+    booking: its latest delivered version with its payment and review state.
     """
     paths = _paths(spark, "current_fact", state_dir)
     bookings = _changelog_query(spark, _bookings_stream(spark, data_dir, files_per_batch), paths, "latest_bookings", "booking_id", _latest_booking)
     payments = _changelog_query(spark, _payments_stream(spark, data_dir, files_per_batch), paths, "payment_totals", "booking_id", marts.payment_agg)
     reviews = _changelog_query(spark, _reviews_stream(spark, data_dir, files_per_batch), paths, "review_summary", "booking_id", marts.int_reviews_agg)
-    latest = bookings.current(LATEST_BOOKING).select(*BOOKING_COLUMNS)
-    with_payments = marts.int_bookings_with_payments(latest, payments.current(PAYMENT_TOTALS))
-    return marts.fct_bookings(with_payments, reviews.current(REVIEW_SUMMARY)).select(*FACT_COLUMNS)
+    fact = upsert_fact_changes(spark, paths, bookings, payments, reviews)
+    return fact.current(FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def streaming_adventure_revenue(

@@ -54,3 +54,20 @@ def test_late_rows_go_to_side_table(spark, odd_dir, tmp_path):
     late_total = daily.agg(F.sum("late_rows")).first()[0]
     side = spark.read.parquet(str(tmp_path / "state" / "outputs" / "late_bookings"))
     assert side.count() == late_total > 0
+
+
+def test_fact_upserts_only_touched_bookings(spark, odd_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    state = str(tmp_path / "state")
+    tables = {n: spark.read.parquet(os.path.join(odd_dir, f"raw_{n}.parquet")) for n in ("bookings", "payments", "reviews")}
+    cut = tables["bookings"].agg(F.percentile_approx("loaded_at", 0.9)).first()[0]
+    for name, df in tables.items():
+        df.where(F.col("loaded_at") <= F.lit(cut)).write.parquet(os.path.join(landing, f"raw_{name}.parquet"))
+    streams.streaming_current_fact(spark, landing, state_dir=state)
+    for name, df in tables.items():
+        df.where(F.col("loaded_at") > F.lit(cut)).write.mode("append").parquet(os.path.join(landing, f"raw_{name}.parquet"))
+    result = streams.streaming_current_fact(spark, landing, state_dir=state)
+    assert_same_rows(result, odd_dir, sql_text("streaming_current_fact"))
+    changes = spark.read.parquet(os.path.join(state, "outputs", "fact_changes"))
+    second = changes.where("epoch = 1").count()
+    assert 0 < second < changes.where("epoch = 0").count()
