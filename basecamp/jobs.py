@@ -194,8 +194,9 @@ def quarantine_invalid_bookings(spark: SparkSession, data_dir: str, root: str |
     """Classify every staged booking row; store valid rows and quarantined rows with their reason.
 
     Writes ``quality.valid_bookings`` and ``quality.quarantined_bookings``
-    (replacing earlier rows) and returns both read back as one table with a
-    ``reason`` column that is NULL for valid rows.
+    (replacing earlier rows) and the rows per reason as
+    ``quality.quarantine_reason_counts``, and returns both row tables read
+    back as one table with a ``reason`` column that is NULL for valid rows.
     """
     m = models(spark, data_dir)
     classified = analytics.quarantine_invalid_bookings(m.stg_bookings, m.stg_customers, m.stg_adventures)
@@ -206,7 +207,11 @@ def quarantine_invalid_bookings(spark: SparkSession, data_dir: str, root: str |
     quarantined = publish.publish_table(
         classified.where(F.col("reason").isNotNull()), "quality.quarantined_bookings", f"{base}/quality/quarantined_bookings"
     )
-    return valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
+    stored = valid.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
+    publish.publish_table(
+        analytics.reason_counts(stored), "quality.quarantine_reason_counts", f"{base}/quality/quarantine_reason_counts"
+    )
+    return stored
 
 
 def date_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
