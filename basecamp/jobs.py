@@ -40,22 +40,27 @@ def scan_source(spark: SparkSession, data_dir: str, name: str = "bookings") -> D
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customers: the six business columns of every raw customer row, typed and unchanged."""
     return models(spark, data_dir).stg_customers
 
 
 def stg_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged catalogue: all eight columns of every raw adventure row, inactive ones included."""
     return models(spark, data_dir).stg_adventures
 
 
 def stg_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged bookings: seven business columns of every raw booking row; repeated deliveries kept."""
     return models(spark, data_dir).stg_bookings
 
 
 def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments: six business columns of every raw payment row, as delivered."""
     return models(spark, data_dir).stg_payments
 
 
 def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews: five business columns of every raw review row, texts untouched."""
     return models(spark, data_dir).stg_reviews
 
 
@@ -63,26 +68,32 @@ def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Customer dimension: every staged customer row with its signed tenure in days at ``as_of``."""
     return models(spark, data_dir, as_of).dim_customers
 
 
 def dim_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adventure dimension: the staged catalogue passed through."""
     return models(spark, data_dir).dim_adventures
 
 
 def payment_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking key: total paid (all statuses), payment rows, last payment date, any refund."""
     return models(spark, data_dir).payment_agg
 
 
 def int_reviews_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking key: mean rating, review rows and latest review date."""
     return models(spark, data_dir).int_reviews_agg
 
 
 def int_bookings_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged booking row with its booking's payment totals, without fan-out."""
     return models(spark, data_dir).int_bookings_with_payments
 
 
 def fct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking fact: payment totals and review summary on every staged booking row."""
     return models(spark, data_dir).fct_bookings
 
 
@@ -90,18 +101,22 @@ def fct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_bookings(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Every customer row paired with each of its fact rows; customers without bookings kept once."""
     return models(spark, data_dir, as_of).customer_bookings
 
 
 def adventure_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every adventure paired with each fact row booking it; unbooked adventures kept once."""
     return models(spark, data_dir).adventure_bookings
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: bookings by status, lifetime spend, review-weighted rating, first and last booking, repeat flag."""
     return models(spark, data_dir).customer_metrics
 
 
 def adventure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adventure: bookings, cancellations and their rate, payment revenue, review-weighted rating."""
     return models(spark, data_dir).adventure_metrics
 
 
@@ -113,6 +128,7 @@ def adventure_reporting(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def top_adventures_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Adventures whose dense revenue rank is at most ``k`` (ties included), for a leaderboard."""
     return reporting.top_adventures_by_revenue(models(spark, data_dir).adventure_reporting, k)
 
 
@@ -122,6 +138,7 @@ def category_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The customers whose spend rank is at most ``k`` (ties at the boundary included)."""
     return reporting.top_customers_by_spend(models(spark, data_dir).customer_metrics, k)
 
 
@@ -173,20 +190,24 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
 
 
 def orphaned_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per relation: child rows whose reference finds no parent, NULL references and orphaned money."""
     m = models(spark, data_dir)
     return analytics.orphaned_rows_report(m.stg_customers, m.stg_adventures, m.stg_bookings, m.stg_payments, m.stg_reviews)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money totals of staged payments, matched payments, the fact and both reports, with their drift."""
     m = models(spark, data_dir)
     return analytics.revenue_reconciliation(m.stg_bookings, m.stg_payments, m.fct_bookings, m.customer_metrics, m.adventure_metrics)
 
 
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: rows, distinct keys, exact re-deliveries and keys with conflicting versions."""
     return analytics.duplicate_delivery_report(RawInputs.from_folder(spark, data_dir).as_dict())
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table: rows loaded more than a day after their business date, largest and 99th-percentile lag."""
     return analytics.late_arrival_report(RawInputs.from_folder(spark, data_dir).as_dict())
 
 
@@ -215,6 +236,7 @@ def quarantine_invalid_bookings(spark: SparkSession, data_dir: str, root: str |
 
 
 def date_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings whose dates contradict each other or the customer's signup, one row per broken rule."""
     m = models(spark, data_dir)
     return analytics.date_sanity_report(m.stg_bookings, m.stg_customers)
 
@@ -223,61 +245,74 @@ def date_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking month: fact rows, cancellations, payment revenue and travellers."""
     return analytics.monthly_booking_revenue(models(spark, data_dir).fct_bookings)
 
 
 def cancellation_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue (category, difficulty): booked fact rows, cancellations and their share."""
     m = models(spark, data_dir)
     return analytics.cancellation_rate_by_category(m.dim_adventures, m.fct_bookings)
 
 
 def repeat_customer_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered country: customers, repeat customers, their share and lifetime spend."""
     m = models(spark, data_dir)
     return analytics.repeat_customer_rate_by_country(m.customer_metrics, m.dim_customers)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (payment method, payment status): rows, amount and share of all amounts."""
     return analytics.payment_method_mix(models(spark, data_dir).stg_payments)
 
 
 def refund_rate_by_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adventure: booked rows, rows with a refund, their share and the refunded money."""
     m = models(spark, data_dir)
     return analytics.refund_rate_by_adventure(m.dim_adventures, m.fct_bookings, m.stg_payments)
 
 
 def rating_distribution_by_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adventure and delivered star rating: review rows and their share, for histograms."""
     m = models(spark, data_dir)
     return analytics.rating_distribution_by_adventure(m.stg_reviews, m.stg_bookings, m.dim_adventures)
 
 
 def booking_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by month of first booking, and how many book again in each later month."""
     m = models(spark, data_dir)
     return analytics.booking_cohort_retention(m.stg_bookings, m.stg_customers)
 
 
 def lead_time_by_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered difficulty: days from booking to trip (min, max, mean, lower median)."""
     m = models(spark, data_dir)
     return analytics.lead_time_by_difficulty(m.stg_bookings, m.stg_adventures)
 
 
 def inactive_adventure_bookings(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Open bookings on adventures no longer sold, per adventure, for operations to contact."""
     m = models(spark, data_dir)
     return analytics.inactive_adventure_bookings(m.dim_adventures, m.fct_bookings, as_of)
 
 
 def status_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between consecutive deliveries of a booking, with the bookings showing each."""
     return analytics.status_transition_report(RawInputs.from_folder(spark, data_dir).bookings)
 
 
 def approx_distinct_customers_per_adventure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per adventure: HyperLogLog estimate of distinct customers and exact booking rows."""
     return analytics.approx_distinct_customers_per_adventure(models(spark, data_dir).stg_bookings)
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment status: approximate median, 90th and 99th percentile amounts."""
     return analytics.approx_payment_quantiles(models(spark, data_dir).stg_payments)
 
 
 def frequent_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adventures holding at least 1% of all booking rows, with their counts and shares."""
     return analytics.frequent_adventures(models(spark, data_dir).stg_bookings)
 
 
@@ -358,10 +393,12 @@ def publish_layers(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def build_all_models(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Publish the five staging views and five mart tables for ``as_of`` without checks; list them."""
     return build.build_all_models(spark, data_dir, root, as_of)
 
 
 def validated_build(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Build and check staging, core marts and reports in order; return the checks that ran."""
     return build.validated_build(spark, data_dir, root, as_of)
 
 
