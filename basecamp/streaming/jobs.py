@@ -78,11 +78,12 @@ class StreamPaths:
 
 
 def _changelog_query(
-    spark: SparkSession, source: DataFrame, paths: StreamPaths, name: str, key: str, aggregate
+    spark: SparkSession, source: DataFrame, paths: StreamPaths, name: str, key: str, aggregate, schema: T.StructType
 ) -> KeyedChangelog:
     log = KeyedChangelog(spark, paths.output(name), key)
     query = start_batches(aggregate(source), paths.checkpoint(name), log.write, output_mode="update")
     run_until_caught_up(query)
+    log.compact(schema)
     return log
 
 
@@ -104,13 +105,27 @@ def _latest_booking(bookings: DataFrame) -> DataFrame:
     return latest.select("booking_id", "_l.loaded_at", *[F.col(f"_l.{c}").alias(c) for c in others])
 
 
+def _latest_bookings_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+    stream = _bookings_stream(spark, data_dir, files_per_batch)
+    return _changelog_query(spark, stream, paths, "latest_bookings", "booking_id", _latest_booking, LATEST_BOOKING)
+
+
+def _payment_totals_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+    stream = _payments_stream(spark, data_dir, files_per_batch)
+    return _changelog_query(spark, stream, paths, "payment_totals", "booking_id", marts.payment_agg, PAYMENT_TOTALS)
+
+
+def _review_summary_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+    stream = _reviews_stream(spark, data_dir, files_per_batch)
+    return _changelog_query(spark, stream, paths, "review_summary", "booking_id", marts.int_reviews_agg, REVIEW_SUMMARY)
+
+
 def streaming_payment_totals(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Per-booking payment totals kept current from the payment stream; returns the current totals."""
     paths = _paths(spark, "payment_totals", state_dir)
-    log = _changelog_query(spark, _payments_stream(spark, data_dir, files_per_batch), paths, "payment_totals", "booking_id", marts.payment_agg)
-    return log.current(PAYMENT_TOTALS)
+    return _payment_totals_log(spark, data_dir, paths, files_per_batch).current(PAYMENT_TOTALS)
 
 
 def streaming_review_summary(
@@ -118,8 +133,7 @@ def streaming_review_summary(
 ) -> DataFrame:
     """Per-booking review summary kept current from the review stream; returns the current summary."""
     paths = _paths(spark, "review_summary", state_dir)
-    log = _changelog_query(spark, _reviews_stream(spark, data_dir, files_per_batch), paths, "review_summary", "booking_id", marts.int_reviews_agg)
-    return log.current(REVIEW_SUMMARY)
+    return _review_summary_log(spark, data_dir, paths, files_per_batch).current(REVIEW_SUMMARY)
 
 
 FACT_SCHEMA = T.StructType(
@@ -186,10 +200,11 @@ def streaming_current_fact(
     booking: its latest delivered version with its payment and review state.
     """
     paths = _paths(spark, "current_fact", state_dir)
-    bookings = _changelog_query(spark, _bookings_stream(spark, data_dir, files_per_batch), paths, "latest_bookings", "booking_id", _latest_booking)
-    payments = _changelog_query(spark, _payments_stream(spark, data_dir, files_per_batch), paths, "payment_totals", "booking_id", marts.payment_agg)
-    reviews = _changelog_query(spark, _reviews_stream(spark, data_dir, files_per_batch), paths, "review_summary", "booking_id", marts.int_reviews_agg)
+    bookings = _latest_bookings_log(spark, data_dir, paths, files_per_batch)
+    payments = _payment_totals_log(spark, data_dir, paths, files_per_batch)
+    reviews = _review_summary_log(spark, data_dir, paths, files_per_batch)
     fact = upsert_fact_changes(spark, paths, bookings, payments, reviews)
+    fact.compact(FACT_SCHEMA)
     return fact.current(FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
@@ -198,8 +213,8 @@ def streaming_adventure_revenue(
 ) -> DataFrame:
     """Per adventure: bookings mapped to it by their latest version and the payments of those bookings."""
     paths = _paths(spark, "adventure_revenue", state_dir)
-    bookings = _changelog_query(spark, _bookings_stream(spark, data_dir, files_per_batch), paths, "latest_bookings", "booking_id", _latest_booking)
-    payments = _changelog_query(spark, _payments_stream(spark, data_dir, files_per_batch), paths, "payment_totals", "booking_id", marts.payment_agg)
+    bookings = _latest_bookings_log(spark, data_dir, paths, files_per_batch)
+    payments = _payment_totals_log(spark, data_dir, paths, files_per_batch)
     mapping = bookings.current(LATEST_BOOKING).select("booking_id", "adventure_id").where(F.col("adventure_id").isNotNull())
     paid = payments.current(PAYMENT_TOTALS).where(F.col("booking_id").isNotNull()).select("booking_id", "total_paid_usd")
     return (

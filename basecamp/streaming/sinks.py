@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basecamp.sources.storage import hadoop_path_exists
+from basecamp.sources.storage import append_record, hadoop_path_exists, read_records
 
 
 def stream_path(path: str) -> str:
@@ -65,19 +65,52 @@ class EpochTable:
 
 
 class KeyedChangelog(EpochTable):
-    """Changed rows of a keyed aggregate, one folder per micro-batch; the current value is the latest."""
+    """Changed rows of a keyed aggregate, one folder per micro-batch; the current value is the latest.
+
+    Reading the current state would scan every batch ever written, so the
+    state is compacted now and then into a snapshot (``<location>_snapshots``)
+    recorded in a small log; reads take the latest snapshot plus the batches
+    after it, and ``epoch`` partition pruning skips the older folders.
+    """
+
+    SNAPSHOT_LOG_SCHEMA = "upto long"
 
     def __init__(self, spark: SparkSession, location: str, key: str):
         super().__init__(spark, location)
         self.key = key
+        self.snapshots = f"{self.location}_snapshots"
+
+    def _latest_snapshot(self) -> int | None:
+        log = read_records(self.spark, f"{self.snapshots}/_log", self.SNAPSHOT_LOG_SCHEMA)
+        if log is None:
+            return None
+        return log.agg(F.max("upto")).first()[0]
 
     def current(self, schema: T.StructType) -> DataFrame:
         """Latest row per key (NULL keys form one group), without the epoch."""
+        upto = self._latest_snapshot()
         rows = self.read(schema)
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self.snapshots}/upto={upto}").select(
+                *[F.col(f.name).cast(f.dataType) for f in schema.fields], F.lit(upto).cast("long").alias("epoch")
+            )
+            rows = base.unionByName(rows.where(F.col("epoch") > F.lit(upto)))
         others = [f.name for f in schema.fields if f.name != self.key]
         latest = rows.groupBy(self.key).agg(F.max_by(F.struct(*others), F.col("epoch")).alias("_v"))
         return latest.select(self.key, *[F.col(f"_v.{c}").alias(c) for c in others])
 
+    def compact(self, schema: T.StructType, every: int = 20) -> None:
+        """Snapshot the current state once ``every`` batches have arrived since the last snapshot."""
+        if not self.exists():
+            return
+        newest = self.read(schema).agg(F.max("epoch")).first()[0]
+        last = self._latest_snapshot()
+        if newest is None or (last is not None and newest - last < every) or (last is None and newest + 1 < every):
+            return
+        state = self.current(schema)
+        state.write.mode("overwrite").parquet(f"{self.snapshots}/upto={newest}")
+        append_record(self.spark, f"{self.snapshots}/_log", {"upto": int(newest)})
+
 
 def start_batches(
     df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], output_mode: str = "append"

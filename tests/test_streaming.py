@@ -71,3 +71,18 @@ def test_fact_upserts_only_touched_bookings(spark, odd_dir, tmp_path):
     changes = spark.read.parquet(os.path.join(state, "outputs", "fact_changes"))
     second = changes.where("epoch = 1").count()
     assert 0 < second < changes.where("epoch = 0").count()
+
+
+def test_changelog_snapshot_keeps_the_current_state(spark, split_landing, odd_dir, tmp_path):
+    from basecamp.streaming.jobs import PAYMENT_TOTALS
+    from basecamp.streaming.sinks import KeyedChangelog
+
+    state = str(tmp_path / "state")
+    streams.streaming_payment_totals(spark, split_landing, state_dir=state, files_per_batch=1)
+    log = KeyedChangelog(spark, str(tmp_path / "state" / "outputs" / "payment_totals"), "booking_id")
+    before = log.current(PAYMENT_TOTALS)
+    rows_before = sorted(map(tuple, before.collect()), key=str)
+    log.compact(PAYMENT_TOTALS, every=1)
+    assert log._latest_snapshot() is not None
+    assert sorted(map(tuple, log.current(PAYMENT_TOTALS).collect()), key=str) == rows_before
+    assert_same_rows(log.current(PAYMENT_TOTALS), odd_dir, sql_text("streaming_payment_totals"))
