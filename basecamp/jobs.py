@@ -182,7 +182,8 @@ def check_relationships(
 def quality_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """The 35 declared checks over staging, core marts and reports: one row per check with its failures."""
     m = models(spark, data_dir, as_of)
-    tables = {name: m.model(name) for name in {c.model for c in quality.DECLARED_CHECKS} | {c.parent for c in quality.DECLARED_CHECKS if c.parent}}
+    names = {c.model for c in quality.DECLARED_CHECKS} | {c.parent for c in quality.DECLARED_CHECKS if c.parent}
+    tables = {name: m.model(name) for name in names}
     return quality.check_failures(tables, quality.DECLARED_CHECKS)
 
 
@@ -330,12 +331,14 @@ def merge_booking_versions(spark: SparkSession, data_dir: str, target: str | Non
     The table holds the latest delivered row of each booking.  Re-applying a
     batch changes nothing.  Without ``target`` a new table location is used.
     """
-    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).bookings, "booking_id", target or _fresh_location(spark, None, "current_bookings"), "current.bookings")
+    location = target or _fresh_location(spark, None, "current_bookings")
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).bookings, "booking_id", location, "current.bookings")
 
 
 def latest_customer_version(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the raw customer deliveries into the current-customers table at ``target``; return it."""
-    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).customers, "customer_id", target or _fresh_location(spark, None, "current_customers"), "current.customers")
+    location = target or _fresh_location(spark, None, "current_customers")
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).customers, "customer_id", location, "current.customers")
 
 
 def _merge_current(spark: SparkSession, batch: DataFrame, key: str, location: str, name: str) -> DataFrame:
@@ -496,7 +499,8 @@ def _model_path(spark: SparkSession, name: str, root: str | None) -> str:
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, root: str | None = None) -> DataFrame:
     """Customers clustered into ``k`` spending and booking-behaviour segments; the model is saved."""
-    return learning.customer_segments(models(spark, data_dir).customer_metrics, k, model_path=_model_path(spark, "customer_segments", root))
+    path = _model_path(spark, "customer_segments", root)
+    return learning.customer_segments(models(spark, data_dir).customer_metrics, k, model_path=path)
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

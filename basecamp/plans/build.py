@@ -358,7 +358,8 @@ def publish_layers(
             stored = publish.publish_view(spark, qualified, f"{raw_schema}.{raw_table_name(name)}", staging_view_columns(name))
         else:
             if models is None:
-                models = ModelSet(RawInputs(*[spark.table(f"{raw_schema}.{raw_table_name(n)}") for n in RAW_NAMES]), run_date)
+                raw_tables = [spark.table(f"{raw_schema}.{raw_table_name(n)}") for n in RAW_NAMES]
+                models = ModelSet(RawInputs(*raw_tables), run_date)
             stored = publish.publish_table(models.model(out.name), qualified, f"{base}/{schema}/{out.name}")
             models = models.with_marts(**{out.name: stored})
         rows.append((schema, out.name, out.kind, stored.count()))
