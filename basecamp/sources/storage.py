@@ -80,3 +80,11 @@ def read_records(spark: SparkSession, folder: str, schema: str):
     if not hadoop_path_exists(spark, folder):
         return None
     return spark.read.schema(schema).json(f"{folder.rstrip('/')}/*.json")
+
+
+def list_folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist), from one listing call."""
+    _, hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from basecamp.functions.measures import count_where, money
 from basecamp.operators import analytics, marts, staging
@@ -77,14 +78,40 @@ class StreamPaths:
         return f"{self.output_dir}/{table}"
 
 
+@dataclass
+class _KeyedStream:
+    """A started streaming aggregation writing its changed rows to a keyed changelog."""
+
+    log: KeyedChangelog
+    query: StreamingQuery
+    schema: T.StructType
+
+
 def _changelog_query(
     spark: SparkSession, source: DataFrame, paths: StreamPaths, name: str, key: str, aggregate, schema: T.StructType
-) -> KeyedChangelog:
+) -> _KeyedStream:
     log = KeyedChangelog(spark, paths.output(name), key)
     query = start_batches(aggregate(source), paths.checkpoint(name), log.write, output_mode="update")
-    run_until_caught_up(query)
-    log.compact(schema)
-    return log
+    return _KeyedStream(log, query, schema)
+
+
+def _caught_up(*streams: _KeyedStream) -> list[KeyedChangelog]:
+    """Wait for independent streams started together, then compact their changelogs.
+
+    If one stream fails, the others are stopped before the error is raised;
+    their checkpoints let a later start resume them.
+    """
+    try:
+        for stream in streams:
+            run_until_caught_up(stream.query)
+    except Exception:
+        for stream in streams:
+            if stream.query.isActive:
+                stream.query.stop()
+        raise
+    for stream in streams:
+        stream.log.compact(stream.schema)
+    return [stream.log for stream in streams]
 
 
 def _payments_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -105,17 +132,17 @@ def _latest_booking(bookings: DataFrame) -> DataFrame:
     return latest.select("booking_id", "_l.loaded_at", *[F.col(f"_l.{c}").alias(c) for c in others])
 
 
-def _latest_bookings_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+def _latest_bookings_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> _KeyedStream:
     stream = _bookings_stream(spark, data_dir, files_per_batch)
     return _changelog_query(spark, stream, paths, "latest_bookings", "booking_id", _latest_booking, LATEST_BOOKING)
 
 
-def _payment_totals_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+def _payment_totals_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> _KeyedStream:
     stream = _payments_stream(spark, data_dir, files_per_batch)
     return _changelog_query(spark, stream, paths, "payment_totals", "booking_id", marts.payment_agg, PAYMENT_TOTALS)
 
 
-def _review_summary_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> KeyedChangelog:
+def _review_summary_log(spark: SparkSession, data_dir: str, paths: StreamPaths, files_per_batch: int | None) -> _KeyedStream:
     stream = _reviews_stream(spark, data_dir, files_per_batch)
     return _changelog_query(spark, stream, paths, "review_summary", "booking_id", marts.int_reviews_agg, REVIEW_SUMMARY)
 
@@ -125,7 +152,8 @@ def streaming_payment_totals(
 ) -> DataFrame:
     """Per-booking payment totals kept current from the payment stream; returns the current totals."""
     paths = _paths(spark, "payment_totals", state_dir)
-    return _payment_totals_log(spark, data_dir, paths, files_per_batch).current(PAYMENT_TOTALS)
+    (log,) = _caught_up(_payment_totals_log(spark, data_dir, paths, files_per_batch))
+    return log.current(PAYMENT_TOTALS)
 
 
 def streaming_review_summary(
@@ -133,7 +161,8 @@ def streaming_review_summary(
 ) -> DataFrame:
     """Per-booking review summary kept current from the review stream; returns the current summary."""
     paths = _paths(spark, "review_summary", state_dir)
-    return _review_summary_log(spark, data_dir, paths, files_per_batch).current(REVIEW_SUMMARY)
+    (log,) = _caught_up(_review_summary_log(spark, data_dir, paths, files_per_batch))
+    return log.current(REVIEW_SUMMARY)
 
 
 FACT_SCHEMA = T.StructType(
@@ -144,11 +173,9 @@ FACT_SCHEMA = T.StructType(
 PROGRESS_SCHEMA = "fact_epoch long, bookings long, payments long, reviews long"
 
 
-def _max_epoch(log: KeyedChangelog, schema: T.StructType) -> int:
-    if not log.exists():
-        return -1
-    value = log.read(schema).agg(F.max("epoch")).first()[0]
-    return -1 if value is None else int(value)
+def _max_epoch(log: KeyedChangelog) -> int:
+    written = log.epochs()
+    return written[-1] if written else -1
 
 
 def upsert_fact_changes(
@@ -168,7 +195,7 @@ def upsert_fact_changes(
     last = records.orderBy(F.col("fact_epoch").desc()).first() if records is not None else None
     seen = {"bookings": -1, "payments": -1, "reviews": -1, "fact_epoch": -1} if last is None else last.asDict()
     logs = {"bookings": (bookings, LATEST_BOOKING), "payments": (payments, PAYMENT_TOTALS), "reviews": (reviews, REVIEW_SUMMARY)}
-    newest = {name: _max_epoch(log, schema) for name, (log, schema) in logs.items()}
+    newest = {name: _max_epoch(log) for name, (log, _) in logs.items()}
     changed = [
         log.read(schema).where(F.col("epoch") > seen[name]).select("booking_id")
         for name, (log, schema) in logs.items()
@@ -200,9 +227,11 @@ def streaming_current_fact(
     booking: its latest delivered version with its payment and review state.
     """
     paths = _paths(spark, "current_fact", state_dir)
-    bookings = _latest_bookings_log(spark, data_dir, paths, files_per_batch)
-    payments = _payment_totals_log(spark, data_dir, paths, files_per_batch)
-    reviews = _review_summary_log(spark, data_dir, paths, files_per_batch)
+    bookings, payments, reviews = _caught_up(
+        _latest_bookings_log(spark, data_dir, paths, files_per_batch),
+        _payment_totals_log(spark, data_dir, paths, files_per_batch),
+        _review_summary_log(spark, data_dir, paths, files_per_batch),
+    )
     fact = upsert_fact_changes(spark, paths, bookings, payments, reviews)
     fact.compact(FACT_SCHEMA)
     return fact.current(FACT_SCHEMA).select(*FACT_COLUMNS)
@@ -213,8 +242,10 @@ def streaming_adventure_revenue(
 ) -> DataFrame:
     """Per adventure: bookings mapped to it by their latest version and the payments of those bookings."""
     paths = _paths(spark, "adventure_revenue", state_dir)
-    bookings = _latest_bookings_log(spark, data_dir, paths, files_per_batch)
-    payments = _payment_totals_log(spark, data_dir, paths, files_per_batch)
+    bookings, payments = _caught_up(
+        _latest_bookings_log(spark, data_dir, paths, files_per_batch),
+        _payment_totals_log(spark, data_dir, paths, files_per_batch),
+    )
     mapping = bookings.current(LATEST_BOOKING).select("booking_id", "adventure_id").where(F.col("adventure_id").isNotNull())
     paid = payments.current(PAYMENT_TOTALS).where(F.col("booking_id").isNotNull()).select("booking_id", "total_paid_usd")
     return (

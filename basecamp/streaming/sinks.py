@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basecamp.sources.storage import append_record, hadoop_path_exists, read_records
+from basecamp.sources.storage import append_record, hadoop_path_exists, list_folder_names, read_records
 
 
 def stream_path(path: str) -> str:
@@ -56,6 +56,11 @@ class EpochTable:
     def exists(self) -> bool:
         return hadoop_path_exists(self.spark, self.location)
 
+    def epochs(self) -> list[int]:
+        """Batch numbers written so far, read from the folder listing (no Spark job)."""
+        names = list_folder_names(self.spark, self.location)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
+
     def read(self, schema: T.StructType) -> DataFrame:
         """All rows written so far, with their ``epoch``."""
         if not self.exists():
@@ -101,9 +106,10 @@ class KeyedChangelog(EpochTable):
 
     def compact(self, schema: T.StructType, every: int = 20) -> None:
         """Snapshot the current state once ``every`` batches have arrived since the last snapshot."""
-        if not self.exists():
+        written = self.epochs()
+        if not written:
             return
-        newest = self.read(schema).agg(F.max("epoch")).first()[0]
+        newest = written[-1]
         last = self._latest_snapshot()
         if newest is None or (last is not None and newest - last < every) or (last is None and newest + 1 < every):
             return
