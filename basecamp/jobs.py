@@ -18,7 +18,7 @@ from basecamp.operators import analytics, generate, identity, learning, quality,
 from basecamp.plans import build, incremental
 from basecamp.plans.models import ModelSet
 from basecamp.sources import csv_files, publish
-from basecamp.sources.raw import RawInputs
+from basecamp.sources.raw import RawInputs, read_raw
 from basecamp.sources.raw import scan_source as _scan_source
 from basecamp.sources.storage import new_version, output_root
 from basecamp.schemas import BOOKING_STATUSES
@@ -440,26 +440,25 @@ def incremental_fact_upsert(
 # --- synthetic data ---------------------------------------------------------
 
 
-def _raw_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    """Row counts of the raw inputs: generated data is sized like the landed data."""
-    raw = RawInputs.from_folder(spark, data_dir).as_dict()
-    return {name: df.count() for name, df in raw.items()}
+def _raw_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Row count of one raw input: generated data is sized like the landed data."""
+    return read_raw(spark, data_dir, name).count()
 
 
 def gen_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """As many synthetic customers as the landed customer table has rows."""
-    return generate.gen_customers(spark, _raw_counts(spark, data_dir)["customers"], seed)
+    return generate.gen_customers(spark, _raw_count(spark, data_dir, "customers"), seed)
 
 
 def gen_adventures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic catalogue as large as the landed one."""
-    return generate.gen_adventures(spark, _raw_counts(spark, data_dir)["adventures"])
+    return generate.gen_adventures(spark, _raw_count(spark, data_dir, "adventures"))
 
 
 def _gen_bookings(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    counts = _raw_counts(spark, data_dir)
-    adventures = generate.gen_adventures(spark, counts["adventures"])
-    return generate.gen_bookings(spark, counts["customers"], adventures, counts["bookings"], seed)
+    adventures = generate.gen_adventures(spark, _raw_count(spark, data_dir, "adventures"))
+    n_customers = _raw_count(spark, data_dir, "customers")
+    return generate.gen_bookings(spark, n_customers, adventures, _raw_count(spark, data_dir, "bookings"), seed)
 
 
 def gen_bookings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -479,7 +478,7 @@ def gen_reviews(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame
 
 def generate_seed_dataset(spark: SparkSession, data_dir: str, destination: str | None = None, seed: int = 42) -> DataFrame:
     """Generate a data set sized like the landed one and write it as five CSV folders; list their row counts."""
-    counts = _raw_counts(spark, data_dir)
+    counts = {name: _raw_count(spark, data_dir, name) for name in ("customers", "adventures", "bookings")}
     tables = generate.generate_dataset(spark, counts["customers"], counts["adventures"], counts["bookings"], seed)
     out = destination or _fresh_location(spark, None, "seeds")
     rows = []

@@ -118,7 +118,7 @@ def gen_bookings(spark: SparkSession, n_customers: int, adventures: DataFrame, n
     for payments.
     """
     catalogue = dense_rank_desc(adventures.select("adventure_id", "price_usd"), "adventure_id", "_slot")
-    n_adventures = catalogue.count()
+    n_adventures = adventures.select("adventure_id").distinct().count()
     bid = F.col("booking_id")
     drawn = spark.range(1, n + 1).select(F.col("id").alias("booking_id")).select(
         "booking_id",
