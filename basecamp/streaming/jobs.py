@@ -237,25 +237,97 @@ def streaming_current_fact(
     return fact.current(FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
+CONTRIBUTION_SCHEMA = T.StructType(
+    [
+        T.StructField("booking_id", T.LongType()),
+        T.StructField("adventure_id", T.LongType()),
+        T.StructField("paid", MONEY),
+    ]
+)
+ADVENTURE_TOTALS = T.StructType(
+    [
+        T.StructField("adventure_id", T.LongType()),
+        T.StructField("bookings", T.LongType()),
+        T.StructField("revenue_usd", MONEY),
+    ]
+)
+REVENUE_PROGRESS_SCHEMA = "epoch long, bookings long, payments long"
+
+
+def upsert_adventure_totals(
+    spark: SparkSession, paths: StreamPaths, bookings: KeyedChangelog, payments: KeyedChangelog
+) -> KeyedChangelog:
+    """Re-attribute the bookings whose state changed since the last run and update per-adventure totals.
+
+    Each booking contributes one booking and its payments to the adventure of
+    its latest version.  For the touched bookings only, the previous
+    contribution is taken back from its adventure and the new one added; the
+    changed adventure totals go to a keyed changelog.  Progress is recorded
+    after both writes, and a rerun before that rewrites the same batch.
+    """
+    contributions = KeyedChangelog(spark, paths.output("booking_contributions"), "booking_id")
+    totals = KeyedChangelog(spark, paths.output("adventure_totals"), "adventure_id")
+    progress_dir = paths.output("revenue_progress")
+    records = read_records(spark, progress_dir, REVENUE_PROGRESS_SCHEMA)
+    last = records.orderBy(F.col("epoch").desc()).first() if records is not None else None
+    seen = {"epoch": -1, "bookings": -1, "payments": -1} if last is None else last.asDict()
+    newest = {"bookings": _max_epoch(bookings), "payments": _max_epoch(payments)}
+    changed = [
+        log.read(schema).where(F.col("epoch") > seen[name]).select("booking_id")
+        for name, log, schema in (("bookings", bookings, LATEST_BOOKING), ("payments", payments, PAYMENT_TOTALS))
+        if newest[name] > seen[name]
+    ]
+    if not changed:
+        return totals
+    touched = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1])
+    touched = touched.where(F.col("booking_id").isNotNull()).distinct()
+    mapping = bookings.current(LATEST_BOOKING).join(touched, "booking_id", "left_semi").select("booking_id", "adventure_id")
+    paid = payments.current(PAYMENT_TOTALS).join(touched, "booking_id", "left_semi").select(
+        "booking_id", F.coalesce("total_paid_usd", money(F.lit(0))).alias("paid")
+    )
+    new = mapping.join(paid, "booking_id", "left").select(
+        "booking_id", "adventure_id", F.coalesce("paid", money(F.lit(0))).alias("paid")
+    )
+    old = contributions.current(CONTRIBUTION_SCHEMA).join(touched, "booking_id", "left_semi")
+    deltas = (
+        new.where(F.col("adventure_id").isNotNull())
+        .select("adventure_id", F.lit(1).alias("_b"), F.col("paid").alias("_p"))
+        .unionByName(
+            old.where(F.col("adventure_id").isNotNull()).select("adventure_id", F.lit(-1).alias("_b"), (-F.col("paid")).alias("_p"))
+        )
+        .groupBy("adventure_id")
+        .agg(F.sum("_b").alias("_b"), F.sum("_p").alias("_p"))
+    )
+    updated = deltas.join(totals.current(ADVENTURE_TOTALS), "adventure_id", "left").select(
+        "adventure_id",
+        (F.coalesce("bookings", F.lit(0)) + F.col("_b")).cast("long").alias("bookings"),
+        money(F.coalesce("revenue_usd", money(F.lit(0))) + F.col("_p")).alias("revenue_usd"),
+    )
+    epoch = int(seen["epoch"]) + 1
+    totals.write(updated, epoch)
+    contributions.write(new.select("booking_id", "adventure_id", money("paid").alias("paid")), epoch)
+    append_record(spark, progress_dir, {"epoch": epoch, **newest})
+    return totals
+
+
 def streaming_adventure_revenue(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Per adventure: bookings mapped to it by their latest version and the payments of those bookings."""
+    """Per adventure: bookings mapped to it by their latest version and the payments of those bookings.
+
+    Totals are maintained incrementally: each run re-attributes only the
+    bookings whose version or payments changed.  Adventures whose last
+    booking moved elsewhere keep a row with zero bookings in the changelog
+    and are left out of the result.
+    """
     paths = _paths(spark, "adventure_revenue", state_dir)
     bookings, payments = _caught_up(
         _latest_bookings_log(spark, data_dir, paths, files_per_batch),
         _payment_totals_log(spark, data_dir, paths, files_per_batch),
     )
-    mapping = bookings.current(LATEST_BOOKING).select("booking_id", "adventure_id").where(F.col("adventure_id").isNotNull())
-    paid = payments.current(PAYMENT_TOTALS).where(F.col("booking_id").isNotNull()).select("booking_id", "total_paid_usd")
-    return (
-        mapping.join(paid, "booking_id", "left")
-        .groupBy("adventure_id")
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            money(F.coalesce(F.sum("total_paid_usd"), F.lit(0))).alias("revenue_usd"),
-        )
-    )
+    totals = upsert_adventure_totals(spark, paths, bookings, payments)
+    totals.compact(ADVENTURE_TOTALS)
+    return totals.current(ADVENTURE_TOTALS).where(F.col("bookings") > 0)
 
 
 def is_late(days: int = 4):

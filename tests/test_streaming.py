@@ -86,3 +86,17 @@ def test_changelog_snapshot_keeps_the_current_state(spark, split_landing, odd_di
     assert log._latest_snapshot() is not None
     assert sorted(map(tuple, log.current(PAYMENT_TOTALS).collect()), key=str) == rows_before
     assert_same_rows(log.current(PAYMENT_TOTALS), odd_dir, sql_text("streaming_payment_totals"))
+
+
+def test_adventure_totals_follow_moved_bookings(spark, odd_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    state = str(tmp_path / "state")
+    tables = {n: spark.read.parquet(os.path.join(odd_dir, f"raw_{n}.parquet")) for n in ("bookings", "payments")}
+    cut = tables["bookings"].agg(F.percentile_approx("loaded_at", 0.6)).first()[0]
+    for name, df in tables.items():
+        df.where(F.col("loaded_at") <= F.lit(cut)).write.parquet(os.path.join(landing, f"raw_{name}.parquet"))
+    streams.streaming_adventure_revenue(spark, landing, state_dir=state)
+    for name, df in tables.items():
+        df.where(F.col("loaded_at") > F.lit(cut)).write.mode("append").parquet(os.path.join(landing, f"raw_{name}.parquet"))
+    result = streams.streaming_adventure_revenue(spark, landing, state_dir=state)
+    assert_same_rows(result, odd_dir, sql_text("streaming_adventure_revenue"))
