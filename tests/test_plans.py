@@ -91,3 +91,62 @@ def test_incremental_step_pushes_the_load_window_into_the_scan(spark, sf_small,
     window = raw.payments.where((F.col("loaded_at") > F.lit("2024-01-01")) & (F.col("loaded_at") <= F.lit("2024-06-01")))
     plan = _plan(staging.stg_payments(window))
     assert "PushedFilters: [IsNotNull(loaded_at), GreaterThan(loaded_at" in plan
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_customer_partition_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from basecamp.operators import reporting
+    from basecamp.operators.marts import FACT_COLUMNS
+
+    previous = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for key, value in SKEW_SETTINGS.items():
+            spark.conf.set(key, value)
+        # Made-up fact rows: customer 1 holds a third of all bookings.
+        day = F.lit("2024-05-01").cast("date")
+        fact = spark.range(30_000).select(
+            F.col("id").alias("booking_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).cast("long").alias("customer_id"),
+            F.lit(5).cast("long").alias("adventure_id"),
+            day.alias("booking_date"),
+            day.alias("trip_date"),
+            F.lit("completed").alias("status"),
+            F.lit(2).alias("num_travelers"),
+            F.lit(10).cast("decimal(38,2)").alias("total_paid_usd"),
+            F.lit(1).cast("long").alias("payment_count"),
+            day.alias("last_payment_date"),
+            F.lit(False).alias("has_refund"),
+            F.lit(4.0).alias("avg_rating"),
+            F.lit(1).cast("long").alias("review_count"),
+            day.alias("latest_review_date"),
+        ).select(*FACT_COLUMNS)
+        dims = spark.range(1, 1200).select(
+            F.col("id").alias("customer_id"),
+            F.lit("A").alias("first_name"),
+            F.lit("B").alias("last_name"),
+            F.lit("a@example.com").alias("email"),
+            day.alias("signup_date"),
+            F.lit("Chile").alias("country"),
+            F.lit(1).cast("long").alias("customer_tenure_days"),
+        )
+        pairs = reporting.customer_bookings(dims, fact)
+        rows = pairs.collect()
+        assert len(rows) == 30_000 + (1199 - 998)
+        assert "SortMergeJoin(skew=true)" in _plan(pairs)
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
