@@ -3,7 +3,9 @@
 A window with ``orderBy`` and no ``partitionBy`` sorts every row in a single
 task.  Here the distinct values are range-partitioned in rank order and
 sorted within each partition; a row's position inside its partition comes
-from ``monotonically_increasing_id`` (consecutive within a partition), and
+from ``monotonically_increasing_id``, whose documented layout puts the
+partition id in the upper 31 bits and the row number within the partition
+in the lower 33 (so it is consecutive within a partition), and
 the number of values in all earlier partitions from a table with one row per
 partition.  Only that table, whose size is the partition count, is
 broadcast.
