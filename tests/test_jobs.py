@@ -218,3 +218,21 @@ def test_load_raw_seeds_publishes_nothing_on_bad_header(spark, odd_dir, scratch_
     with pytest.raises(Exception):
         build.load_raw_seeds(spark, broken, os.path.join(scratch_dir, "out"))
     assert spark.table("raw.raw_customers").count() == before
+
+
+def test_identity_with_one_address_shared_by_a_third_of_customers(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up accounts: every third customer uses the same shared address; pairs share private ones.
+    customers = spark.range(1, 3001).select(
+        F.col("id").alias("customer_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("Front.Desk@example.com"))
+        .otherwise(F.concat(F.lit("guest"), (F.col("id") / 2).cast("long").cast("string"), F.lit("@example.com")))
+        .alias("email"),
+    )
+    got = identity.email_components(customers)
+    sizes = {r["cluster_id"]: r["n"] for r in got.groupBy("cluster_id").agg(F.count("*").alias("n")).collect()}
+    assert got.count() == 3000
+    shared = got.where(F.col("customer_id") == 3).first()
+    assert shared["cluster_id"] == 3 and shared["cluster_size"] == 1000 == sizes[3]
+    assert got.where((F.col("customer_id") % 3 != 0) & (F.col("cluster_size") > 2)).count() == 0
