@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _RUN = np.random.default_rng(20240229)
@@ -10,19 +11,16 @@ _RUN = np.random.default_rng(20240229)
 MULTIPLIERS = _RUN.integers(0, 1 << 63, size=(2, 64), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class WordCodes(dict):
-    """Word to 64-bit code, remembered for the words of one task."""
+def numbered(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """The distinct words, and for each word its number among them."""
+    encoded = pa.array(words, pa.large_binary()).dictionary_encode()
+    return encoded.dictionary.to_pylist(), np.asarray(encoded.indices)
 
-    limit = 1_000_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_codes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit code for each word."""
+    distinct, numbers = numbered(words)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[numbers]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

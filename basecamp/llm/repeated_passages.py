@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basecamp.llm.hashing import WordCodes, run_codes
-from basecamp.llm.tables import group_count, packed, split_all, texts_of, unpacked, unused_name
+from basecamp.llm.hashing import run_codes, word_codes
+from basecamp.llm.tables import group_count, packed, split_all, texts_of, unpacked, unused_name, with_fields
 
 SPAN = 13
 PERIOD = 7
@@ -46,7 +46,7 @@ class _Group:
 
     def __init__(self, table: pa.Table):
         self.words, self.counts = split_all(texts_of(table))
-        self.codes = WordCodes().of(self.words)
+        self.codes = word_codes(self.words)
         self.ends = np.cumsum(self.counts)
         ids = table.column("doc_id")
         self.known = np.repeat(~np.asarray(ids.is_null()), self.counts)
@@ -221,7 +221,4 @@ def passages_removed(docs: DataFrame) -> DataFrame:
     shared = anchors.groupBy("owner").applyInArrow(find_shared, _spark_type(_SHARED))
     windows = dealt.groupBy(part).cogroup(shared.groupBy("part")).applyInArrow(extend, _spark_type(_WINDOWS))
     earliest = windows.groupBy("owner").applyInArrow(find_earliest, _spark_type(_EARLIEST))
-    schema = docs.schema
-    for name, kind in results.items():
-        schema = schema.add(name, kind)
-    return dealt.groupBy(part).cogroup(earliest.groupBy("part")).applyInArrow(remove, schema)
+    return dealt.groupBy(part).cogroup(earliest.groupBy("part")).applyInArrow(remove, with_fields(docs, **results))

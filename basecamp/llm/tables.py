@@ -9,10 +9,13 @@ costs one entry per group, never one per document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of estimated input per group; a group is held by one task at a time.
 GROUP_BYTES = 16 << 20
@@ -45,6 +48,12 @@ def unused_name(columns: list[str], wish: str) -> str:
     return wish
 
 
+def with_fields(df: DataFrame, **kinds: str) -> StructType:
+    """The schema of ``df`` with more columns at the end."""
+    more = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    return StructType([*df.schema.fields, *more.fields])
+
+
 def texts_of(table: pa.Table | pa.RecordBatch, name: str = "text") -> list[bytes]:
     """A string column as UTF-8 bytes; NULL counts as empty."""
     column = table.column(name)
@@ -76,3 +85,15 @@ def unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarr
     values = column.to_pylist()
     sizes = np.array([len(v) for v in values], np.int64) // np.dtype(dtype).itemsize
     return np.frombuffer(b"".join(values), dtype), sizes
+
+
+def looked_up(words: list[list], known: dict, learn: Callable[[list], None]) -> list[list]:
+    """What ``known`` holds for each word of each list; ``learn`` first adds the words it lacks."""
+    found = [list(map(known.get, own)) for own in words]
+    partly = [i for i, values in enumerate(found) if not all(values)]
+    fresh = {w for i in partly for w, value in zip(words[i], found[i]) if value is None}
+    if fresh:
+        learn(list(fresh))
+        for i in partly:
+            found[i] = list(map(known.get, words[i]))
+    return found
