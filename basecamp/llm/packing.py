@@ -11,7 +11,10 @@ tightly.  Documents longer than a sequence are cut, all others stay whole.
 from __future__ import annotations
 
 import functools
+import json
+import operator
 import os
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -28,6 +31,7 @@ END_ID = 1
 #: Tokens a packing group holds on average: some 250 sequences, of which at most about one stays half empty.
 GROUP_TOKENS = 1 << 20
 _REMEMBERED = 1_000_000
+_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t\n])")
 
 
 class _Encoder:
@@ -38,25 +42,38 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        special = [(t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special]
-        self._special = [s for s, _ in special]
-        self._between, self._between_id = special[0] if special else (None, -1)
+        self._lower = '"Lowercase"' in vocabulary
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        ids = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends = np.zeros(max(ids.values()) + 1, bool)
+        self._ends[[i for t, i in ids.items() if suffix and t.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def plain(self, text: bytes) -> bytes:
+        """The text in lower case and with stops and commas that end a word set apart, which leaves its tokens as they are."""
+        if not self._lower or any(s.encode() in text.lower() for s in self._special):
+            return text
+        return _STOP.sub(rb" \1", text.lower())
+
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, many at once with a special token between them."""
+        """Encode new words: those of letters alone many at once, told apart by their end-of-word tokens."""
         plain = [w.decode() for w in words]
-        together = [bool(self._special) and not any(s in w for s in self._special) for w in plain]
-        for w, t, alone in zip(words, plain, together):
-            if not alone:
-                self.known[w] = np.array(self._tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
-        words, plain = list(compress(words, together)), list(compress(plain, together))
-        for at in range(0, len(words), 1000):
-            ids = self._tokenizer.encode_batch_fast([self._between.join(plain[at : at + 1000])], add_special_tokens=False)[0].ids
-            ids = np.array(ids, "<u4")
-            ends = np.flatnonzero(np.r_[ids, np.uint32(self._between_id)] == self._between_id).tolist()
-            held = ids.tobytes()
-            self.known.update(zip(words[at : at + 1000], [held[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], ends)]))
+        lettered = [p.isalpha() for p in plain]
+        rest = list(compress(words, map(operator.not_, lettered)))
+        words, plain = list(compress(words, lettered)), list(compress(plain, lettered))
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(plain[at : at + 2000])], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                held = ids.tobytes()
+                self.known.update(zip(some, [held[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                rest += some
+        for at in range(0, len(rest), 20_000):
+            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in rest[at : at + 20_000]], add_special_tokens=False)
+            self.known.update(zip(rest[at : at + 20_000], (np.array(e.ids, "<u4").tobytes() for e in encoded)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,7 +92,7 @@ def encode_words(texts: list[bytes], vocabulary: str) -> list[bytes]:
     for at in range(0, len(texts), 500):
         if len(encoder.known) > _REMEMBERED:
             encoder.known.clear()
-        out += map(b"".join, looked_up([t.split() for t in texts[at : at + 500]], encoder.known, encoder.learn))
+        out += map(b"".join, looked_up([encoder.plain(t).split() for t in texts[at : at + 500]], encoder.known, encoder.learn))
     return out
 
 
