@@ -86,7 +86,7 @@ def _flat(rows: list[tuple], schema: pa.Schema) -> pa.Table:
 
 _NAMED = pa.schema([("owner", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())])
 _SHARED = pa.schema([("part", pa.int64()), ("owner", pa.int64()), ("keys", pa.binary())])
-_WINDOWS = pa.schema([("owner", pa.int64()), ("part", pa.int64()), *((n, pa.binary()) for n in ("first", "second", "least", "most"))])
+_WINDOWS = pa.schema([("owner", pa.int64()), ("part", pa.int64()), *((n, pa.binary()) for n in ("first", "second", "least", "several"))])
 _EARLIEST = pa.schema([("part", pa.int64()), ("first", pa.binary()), ("second", pa.binary()), ("least", pa.binary())])
 
 
@@ -156,10 +156,11 @@ def passages_removed(docs: DataFrame) -> DataFrame:
         order = np.lexsort((second, first))
         first, second, ids = first[order], second[order], ids[order]
         begin = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-        least, most = np.minimum.reduceat(ids, begin), np.maximum.reduceat(ids, begin)
+        least = np.minimum.reduceat(ids, begin)
+        several = np.maximum.reduceat(ids, begin) > least
         first, second, own = first[begin], second[begin], table.column(part)[0].as_py()
         return _flat(
-            [(owner, own, first[s].tobytes(), second[s].tobytes(), least[s].tobytes(), most[s].tobytes()) for owner, s in _per_owner(first, groups)],
+            [(owner, own, first[s].tobytes(), second[s].tobytes(), least[s].tobytes(), several[s].tobytes()) for owner, s in _per_owner(first, groups)],
             _WINDOWS,
         )
 
@@ -167,13 +168,13 @@ def passages_removed(docs: DataFrame) -> DataFrame:
         first, sizes = unpacked(table.column("first"), np.uint64)
         second, _ = unpacked(table.column("second"), np.uint64)
         least, _ = unpacked(table.column("least"), np.int64)
-        most, _ = unpacked(table.column("most"), np.int64)
+        several, _ = unpacked(table.column("several"), np.bool_)
         parts = np.repeat(np.asarray(table.column("part")), sizes)
         order = np.lexsort((second, first))
-        first, second, least, most, parts = (x[order] for x in (first, second, least, most, parts))
+        first, second, least, several, parts = (x[order] for x in (first, second, least, several, parts))
         begin = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
         earliest = np.repeat(np.minimum.reduceat(least, begin), np.diff(np.r_[begin, len(first)]))
-        late = most > earliest
+        late = several | (least > earliest)
         first, second, earliest, parts = (x[late] for x in (first, second, earliest, parts))
         order = np.argsort(parts, kind="stable")
         first, second, earliest, parts = (x[order] for x in (first, second, earliest, parts))

@@ -33,11 +33,11 @@ def fold(doc_id: Column | str, modulus: int) -> Column:
 
 
 def group_count(df: DataFrame) -> int:
-    """How many groups to deal ``df`` into: four per shuffle partition, more if they would exceed GROUP_BYTES."""
+    """How many groups to deal ``df`` into: two per shuffle partition, more if they would exceed GROUP_BYTES."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     known = size if size < 1 << 60 else 0
-    return max(4 * partitions, known // GROUP_BYTES)
+    return max(2 * partitions, known // GROUP_BYTES)
 
 
 def unused_name(columns: list[str], wish: str) -> str:
