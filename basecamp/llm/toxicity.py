@@ -106,7 +106,7 @@ def _mined(texts: list[str], toxic: np.ndarray) -> list[dict[str, int]]:
         inside, outside = Counter(), Counter()
         for own, bad in zip(words, toxic):
             (inside if bad else outside).update({_terms(w)[kind] for w in own} - {""})
-        share = float(toxic.mean())
+        share = float(toxic.mean()) if len(toxic) else 0.0
         totals = Counter((inside + outside).values())
         cells = Counter((c, outside[t]) for t, c in inside.items())
         telling = {
