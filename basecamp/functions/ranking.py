@@ -7,7 +7,8 @@ from ``monotonically_increasing_id``, whose documented layout puts the
 partition id in the upper 31 bits and the row number within the partition
 in the lower 33 (so it is consecutive within a partition), and
 the number of values in all earlier partitions from a table with one row per
-partition.  Only that table, whose size is the partition count, is
+partition.  Both read the placed values from one checkpoint, because range
+boundaries are sampled anew whenever a plan is evaluated again.  Only that table, whose size is the partition count, is
 broadcast.
 """
 
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basecamp.sources.storage import checkpoint_dir
+
 _ROW_BITS = 33
 
 
@@ -26,6 +29,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str, partitions: int |
     others, as ``dense_rank() OVER (ORDER BY value DESC)`` would place them.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc_nulls_last()
     distinct = df.select(value).distinct()
@@ -38,6 +42,7 @@ def dense_rank_desc(df: DataFrame, value: str, rank_name: str, partitions: int |
             F.monotonically_increasing_id().alias("_id"),
         )
         .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+        .checkpoint()
     )
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -377,13 +377,15 @@ def publish_table(spark: SparkSession, data_dir: str, root: str | None = None) -
 def publish_fact_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the booking fact partitioned by booking month (``marts.fct_bookings_by_month``); read it back.
 
-    A reader filtering on ``booking_month`` scans only those partitions.
+    A reader filtering on ``booking_month`` scans only those partitions.  Rows
+    are gathered by month before the write, and a large month is split over
+    several tasks.
     """
     fact = models(spark, data_dir).fct_bookings
     by_month = fact.withColumn("booking_month", F.trunc("booking_date", "month"))
     location = f"{output_root(spark, root)}/marts/fct_bookings_by_month"
     return publish.publish_table(
-        by_month.repartition("booking_month"), "marts.fct_bookings_by_month", location, partition_by=["booking_month"]
+        by_month.hint("rebalance", "booking_month"), "marts.fct_bookings_by_month", location, partition_by=["booking_month"]
     ).select(*by_month.columns)
 
 

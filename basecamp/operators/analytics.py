@@ -446,13 +446,17 @@ def status_transition_report(raw_bookings: DataFrame) -> DataFrame:
 # --- sketches ---------------------------------------------------------------
 
 
-def approx_distinct_customers_per_adventure(stg_bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per adventure: HyperLogLog++ estimate of distinct customers (``rsd`` relative error) and exact rows."""
+def approx_distinct_customers_per_adventure(stg_bookings: DataFrame, precision: int = 14) -> DataFrame:
+    """Per adventure: HyperLogLog estimate of distinct customers and exact rows.
+
+    A sketch has at most ``2 ** precision`` registers (0.8% relative error at
+    14) and stays a short list while an adventure has few customers.
+    """
     return (
         stg_bookings.where(F.col("adventure_id").isNotNull())
         .groupBy("adventure_id")
         .agg(
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("approx_customers"),
             F.count(F.lit(1)).alias("bookings"),
         )
     )

@@ -1,11 +1,8 @@
 """Customer identity resolution: accounts linked through shared e-mail addresses.
 
-Customers and normalised addresses form a bipartite graph; the groups are its
-connected components.  Each round of min-label propagation is two grouped
-minimums and two joins, fully distributed; the Spark driver only reads the number
-of labels that changed.  The label table is checkpointed every round so the
-lineage stays one round deep, and a round that loses an executor is
-recomputed from the last checkpoint.
+Every account of an address is linked to the address's smallest account, so an
+address of n accounts gives n links; the groups are the connected components
+of these links, however long the chains between accounts are.
 """
 
 from __future__ import annotations
@@ -13,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basecamp.sources.storage import checkpoint_dir
+from basecamp.functions.components import connected_components
 
 
 def normalised_email(column: str = "email"):
@@ -22,35 +19,15 @@ def normalised_email(column: str = "email"):
     return F.when(cleaned != "", cleaned)
 
 
-def email_components(stg_customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def email_components(stg_customers: DataFrame) -> DataFrame:
     """One row per distinct customer_id with ``cluster_id`` (smallest id of its group) and ``cluster_size``."""
-    spark = stg_customers.sparkSession
-    checkpoint_dir(spark)
-    ids = stg_customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = (
-        stg_customers.select("customer_id", normalised_email().alias("address"))
-        .where(F.col("customer_id").isNotNull() & F.col("address").isNotNull())
-        .distinct()
-        .checkpoint()
+    known = stg_customers.where(F.col("customer_id").isNotNull())
+    accounts = known.select("customer_id", normalised_email().alias("address")).where(F.col("address").isNotNull()).distinct()
+    smallest = accounts.groupBy("address").agg(F.min("customer_id").alias("first"))
+    groups = connected_components(accounts.join(smallest, "address"), "customer_id", "first")
+    ids = known.select("customer_id").distinct()
+    labels = ids.join(groups, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")
     )
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_address = edges.join(labels, "customer_id").groupBy("address").agg(F.min("label").alias("_a"))
-        offered = edges.join(per_address, "address").groupBy("customer_id").agg(F.min("_a").alias("_offer"))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                F.col("label").alias("_old"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"e-mail groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

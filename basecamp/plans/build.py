@@ -168,10 +168,15 @@ class _Journal:
 
 
 def unfinished_run(spark: SparkSession, root: str | None = None) -> tuple[str, dt.date] | None:
-    """The latest run under ``root`` that started but did not finish, with its run date."""
+    """The latest run under ``root`` that started but did not finish, with its run date.
+
+    A run that a later finished one has superseded is not resumed: its inputs
+    are older than what is published.
+    """
     rows = _Journal(spark, output_root(spark, root)).rows()
     finished = {r["run_id"] for r in rows if r["event"] == "finished"}
-    started = [r for r in rows if r["event"] == "started" and r["run_id"] not in finished]
+    superseded = max((r["seq"] for r in rows if r["event"] == "started" and r["run_id"] in finished), default=-1)
+    started = [r for r in rows if r["event"] == "started" and r["run_id"] not in finished and r["seq"] > superseded]
     if not started:
         return None
     latest = max(started, key=lambda r: r["seq"])

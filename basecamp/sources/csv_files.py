@@ -48,7 +48,9 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header into ``schema``; a wrong header or a malformed value raises an error.
 
     Decimal columns are read as text and checked, because the CSV parser
-    would otherwise round a value such as 10.005 to the column's scale.
+    would otherwise round a value such as 10.005 to the column's scale.  The
+    filter, which every row passes, needs all columns: without it a query
+    that uses some columns would never parse the others.
     """
     as_read = T.StructType(
         [T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.DecimalType) else f for f in schema.fields]
@@ -61,12 +63,13 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .schema(as_read)
         .csv(path)
     )
-    return df.select(
+    parsed = df.select(
         *[
             _strict_decimal(f.name, f.dataType) if isinstance(f.dataType, T.DecimalType) else F.col(f.name)
             for f in schema.fields
         ]
     )
+    return parsed.where(F.length(F.concat_ws(",", *[F.col(f.name).cast("string") for f in schema.fields])) >= 0)
 
 
 def write_csv(df: DataFrame, path: str, columns: Iterable[str]) -> None:

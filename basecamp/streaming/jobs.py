@@ -263,7 +263,9 @@ def upsert_adventure_totals(
     its latest version.  For the touched bookings only, the previous
     contribution is taken back from its adventure and the new one added; the
     changed adventure totals go to a keyed changelog.  Progress is recorded
-    after both writes, and a rerun before that rewrites the same batch.
+    after both writes.  Both changelogs are read only up to the recorded batch,
+    so a rerun after a stop in between starts from the same totals and writes
+    the same batch again.
     """
     contributions = KeyedChangelog(spark, paths.output("booking_contributions"), "booking_id")
     totals = KeyedChangelog(spark, paths.output("adventure_totals"), "adventure_id")
@@ -279,6 +281,7 @@ def upsert_adventure_totals(
     ]
     if not changed:
         return totals
+    recorded = int(seen["epoch"])
     touched = changed[0] if len(changed) == 1 else changed[0].unionByName(changed[1])
     touched = touched.where(F.col("booking_id").isNotNull()).distinct()
     mapping = bookings.current(LATEST_BOOKING).join(touched, "booking_id", "left_semi").select("booking_id", "adventure_id")
@@ -288,7 +291,7 @@ def upsert_adventure_totals(
     new = mapping.join(paid, "booking_id", "left").select(
         "booking_id", "adventure_id", F.coalesce("paid", money(F.lit(0))).alias("paid")
     )
-    old = contributions.current(CONTRIBUTION_SCHEMA).join(touched, "booking_id", "left_semi")
+    old = contributions.current(CONTRIBUTION_SCHEMA, recorded).join(touched, "booking_id", "left_semi")
     deltas = (
         new.where(F.col("adventure_id").isNotNull())
         .select("adventure_id", F.lit(1).alias("_b"), F.col("paid").alias("_p"))
@@ -298,12 +301,12 @@ def upsert_adventure_totals(
         .groupBy("adventure_id")
         .agg(F.sum("_b").alias("_b"), F.sum("_p").alias("_p"))
     )
-    updated = deltas.join(totals.current(ADVENTURE_TOTALS), "adventure_id", "left").select(
+    updated = deltas.join(totals.current(ADVENTURE_TOTALS, recorded), "adventure_id", "left").select(
         "adventure_id",
         (F.coalesce("bookings", F.lit(0)) + F.col("_b")).cast("long").alias("bookings"),
         money(F.coalesce("revenue_usd", money(F.lit(0))) + F.col("_p")).alias("revenue_usd"),
     )
-    epoch = int(seen["epoch"]) + 1
+    epoch = recorded + 1
     totals.write(updated, epoch)
     contributions.write(new.select("booking_id", "adventure_id", money("paid").alias("paid")), epoch)
     append_record(spark, progress_dir, {"epoch": epoch, **newest})

@@ -91,10 +91,12 @@ class KeyedChangelog(EpochTable):
             return None
         return log.agg(F.max("upto")).first()[0]
 
-    def current(self, schema: T.StructType) -> DataFrame:
-        """Latest row per key (NULL keys form one group), without the epoch."""
+    def current(self, schema: T.StructType, last: int | None = None) -> DataFrame:
+        """Latest row per key (NULL keys form one group), without the epoch; with ``last``, as of that batch."""
         upto = self._latest_snapshot()
         rows = self.read(schema)
+        if last is not None:
+            rows = rows.where(F.col("epoch") <= F.lit(last))
         if upto is not None:
             base = self.spark.read.parquet(f"{self.snapshots}/upto={upto}").select(
                 *[F.col(f.name).cast(f.dataType) for f in schema.fields], F.lit(upto).cast("long").alias("epoch")
