@@ -3,31 +3,36 @@
 A line is the set of its words.  Two lines match if the Jaccard similarity of
 their sets is 0.8 or more.  With every set in one order of rarity, two
 matching sets must share a word among their first few, so lines only meet
-through those; how far into either set the shared word lies and how long the
-sets are rule out most of what is left, and the rest is computed exactly.
+through those.  How far into either set the first shared word lies, how long
+the sets are and how their marks differ rule out most of what is left; only
+for the rest are the sets fetched and compared.
 
-Equal sets are joined as one.  Words are ordered by how often their hash bucket
-occurs, a table of fixed size, and then by their hash; any fixed order gives
-the same matches, a good one gives short lists.
+Lines of equal text are joined as one.  Words are ordered by how often their
+hash bucket occurs, a table of fixed size, and then by their hash; any fixed
+order gives the same matches, a good one gives short lists.  Texts and words
+are known by 64-bit hashes.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basecamp.sources.storage import checkpoint_dir
 
 SIMILARITY = 0.8
-#: Hash buckets in which word frequencies are counted.
-BUCKETS = 4096
+#: Hash buckets in which word frequencies are counted, a power of two.
+BUCKETS = 1 << 16
 
 
 def _words(line: Column) -> Column:
-    """Hashes of the line's distinct words; a word is what white space separates."""
-    return F.array_distinct(F.transform(F.filter(F.split(line, r"[\x20\x09-\x0D]+", -1), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    """Sorted hashes of the line's distinct words; a word is what white space separates."""
+    words = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+", -1), "")
+    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
 
 
 def _rarity(sets: DataFrame) -> Column:
@@ -41,76 +46,115 @@ def _rarity(sets: DataFrame) -> Column:
     return F.from_json(F.lit(str(places)), "array<int>")
 
 
+def _needed(a: str, b: str) -> Column:
+    """How many words sets of two sizes must share to match."""
+    return F.ceil((F.col(a) + F.col(b)) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """``df`` as written to the shared folder and read again."""
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs ``id_a`` < ``id_b`` of sets that may match; no matching pair is missing."""
+    rarity = _rarity(sets)
+    # The place in rarity order goes above the hash's upper bits, so plain order of numbers is order of rarity.
+    ranked = F.sort_array(
+        F.transform("words", lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(BUCKETS)).cast("int")).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(w, 17)))
+    )
+    # Every word flips one of 64 marks, so two sets differ in at least as many words as marks.
+    marks = F.expr("aggregate(words, 0L, (marks, word) -> marks ^ shiftleft(1L, cast(word & 63 as int)))")
+    size = F.size("words")
+    reach = size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1
+    openings = sets.select("id", size.alias("size"), marks.alias("marks"), F.posexplode(F.slice(ranked, F.lit(1), reach)).alias("place", "word"))
+    openings = openings.select("word", "id", "marks", "size", (F.col("size") - F.col("place")).alias("left"))
+
+    def side(name: str) -> DataFrame:
+        return openings.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "marks", "size", "left")])
+
+    needed = _needed("size_a", "size_b")
+    pairs = side("a").join(side("b"), "word").where(
+        (F.col("id_a") < F.col("id_b"))
+        & (F.least("left_a", "left_b") >= needed)
+        & (F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= F.col("size_a") + F.col("size_b") - 2 * needed)
+    )
+    return pairs.select("id_a", "id_b").distinct()
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line`` (its number from 0) and ``text`` of every line; a NULL text has none."""
     return docs.where("text is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
 
 
 def matched_lines(docs: DataFrame) -> DataFrame:
-    """Every set of words that a line of ``docs`` has, with its number of links to other sets.
+    """Every different line of ``docs`` with its number of links to other ones.
 
-    ``words`` identifies the set, ``doc_id`` and ``line`` say where it comes
-    first, ``n_links`` counts the other sets that match it and ``earlier``
+    ``id`` is the hash of its text, ``doc_id`` and ``line`` say where it comes
+    first, ``n_links`` counts the other texts that match it and ``earlier``
     says whether one of them comes first in an earlier place.  Lines without
     words are not listed.
     """
-    checkpoint_dir(docs.sparkSession)
-    lines = lines_of(docs.where("doc_id is not null")).select(F.struct("doc_id", "line").alias("at"), F.array_sort(_words(F.col("text"))).alias("words"))
-    sets = lines.where(F.size("words") > 0).groupBy("words").agg(F.min("at").alias("at")).checkpoint()
-    rarity = _rarity(sets)
-    # The place in rarity order goes above the hash's lower bits, so plain order of numbers is order of rarity.
-    ranked = F.array_sort(
-        F.transform("words", lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(BUCKETS)).cast("int")).cast("long"), 50).bitwiseOR(F.shiftrightunsigned(w, 14)))
-    )
-    ordered = sets.select("at", ranked.alias("words"), F.xxhash64("words").alias("id")).withColumn("size", F.size("words"))
-    reach = F.col("size") - F.ceil(F.col("size") * SIMILARITY - 1e-9).cast("int") + 1
-    openings = ordered.select("id", "at", "size", "words", F.posexplode(F.slice("words", F.lit(1), reach)).alias("place", "word"))
+    folder = f"{checkpoint_dir(docs.sparkSession)}/lines-{uuid.uuid4().hex}"
+    texts = lines_of(docs.where("doc_id is not null")).groupBy(F.xxhash64("text").alias("id"), "text").agg(F.min(F.struct("doc_id", "line")).alias("at"))
+    sets = _written(texts.select("id", "at", _words(F.col("text")).alias("words")).where(F.size("words") > 0), folder, "sets")
+    pairs = _written(_candidates(sets), folder, "pairs")
+    met = sets.join(pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct(), "id", "left_semi")
 
     def side(name: str) -> DataFrame:
-        return openings.select("word", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "at", "size", "words", "place")])
+        return met.select(*[F.col(c).alias(f"{c}_{name}") for c in ("id", "at", "words")])
 
-    needed = F.ceil((F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    pairs = side("a").join(side("b"), "word").where(
-        (F.col("at_a") < F.col("at_b"))
-        & (F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
-        & (F.least("place_a", "place_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= needed)
-    )
-    # Each pair counts at the first word its openings share.
-    first = F.array_min(F.array_intersect(F.slice("words_a", F.lit(1), F.col("place_a") + 1), F.slice("words_b", F.lit(1), F.col("place_b") + 1)))
     shared = F.size(F.array_intersect("words_a", "words_b"))
-    links = pairs.where((first == F.col("word")) & (shared >= needed)).select("id_a", "id_b")
-    ends = links.select(F.explode(F.array(F.struct(F.col("id_a").alias("id"), F.lit(False).alias("earlier")), F.struct(F.col("id_b").alias("id"), F.lit(True).alias("earlier")))).alias("end")).select("end.*")
-    totals = ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.max("earlier").alias("earlier"))
-    found = sets.withColumn("id", F.xxhash64("words")).join(totals, "id", "left")
-    return found.select("words", "at.*", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("earlier", F.lit(False)).alias("earlier"))
+    sizes = F.size("words_a") + F.size("words_b")
+    links = pairs.join(side("a"), "id_a").join(side("b"), "id_b").where(shared >= F.ceil(sizes * (SIMILARITY / (1 + SIMILARITY)) - 1e-9))
+    first = F.col("at_a") < F.col("at_b")
+    ends = links.select(F.explode(F.array(F.struct(F.col("id_a").alias("id"), (~first).alias("earlier")), F.struct(F.col("id_b").alias("id"), first.alias("earlier")))).alias("end"))
+    totals = ends.select("end.*").groupBy("id").agg(F.count(F.lit(1)).alias("n_links"), F.max("earlier").alias("earlier"))
+    found = sets.select("id", "at").join(totals, "id", "left")
+    return found.select("id", "at.*", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("earlier", F.lit(False)).alias("earlier"))
+
+
+def _without(items: Column, removed: Column) -> Column:
+    """``items`` without those at the places ``removed``, which are in order: the stretches between them, put together."""
+
+    def stretches(items: Column) -> Column:
+        def stretch(end: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(removed, i - 1) + 1, F.lit(0))
+            return F.slice(items, start + 1, end - start)
+
+        return F.flatten(F.transform(F.concat(removed, F.array(F.size(items))), stretch))
+
+    # As a lambda's argument, the items are computed once and not for every stretch.
+    return F.get(F.transform(F.array(items), stretches), 0)
 
 
 def lines_removed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_lines``, ``n_removed``, ``n_links`` and ``kept_text`` of every document.
-
-    A line is removed if a line with the same words, or a matching one, comes
-    earlier: in a document with a smaller doc_id or higher up in the same one.
-    ``n_links`` adds up the matches of its lines with other sets of words.
-    Lines without words stay.  A NULL text has no lines and an empty result
-    text; rows with a NULL doc_id are not compared and keep their lines.  Rows
-    that repeat an id are read as one document, line by line.
+    """``doc_id``, ``n_lines``, ``n_removed``, ``n_links`` and ``kept_text`` of every row of ``docs``.
+
+    A line is removed if the same line, or a matching one, comes earlier: in a
+    document with a smaller doc_id or higher up in the same one.  ``n_links``
+    adds up the matches of its lines with other texts.  Lines without words
+    stay.  A NULL text has no lines and an empty result text; rows with a NULL
+    doc_id are not compared and keep their lines.  Rows that repeat an id get
+    a row each and share their places: line 3 of one is no earlier than line 3
+    of the other, and both lose the lines that either has to lose there.
     """
-    matched = matched_lines(docs).select("words", F.struct("doc_id", "line").alias("first"), "n_links", "earlier")
-    lines = lines_of(docs).withColumn("words", F.array_sort(_words(F.col("text"))))
-    judged = lines.join(matched, "words", "left").select(
-        "doc_id", "line", "text", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.col("doc_id").isNotNull() & F.coalesce(F.col("earlier") | (F.struct("doc_id", "line") != F.col("first")), F.lit(False))).alias("removed"),
-    )
-    kept = F.array_sort(F.collect_list(F.when(~F.col("removed"), F.struct("line", "text"))))
-    texts = judged.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("removed").alias("n_removed"),
-        F.sum("n_links").alias("n_links"),
-        F.array_join(F.transform(kept, lambda l: l["text"]), "\n").alias("kept_text"),
+    matched = matched_lines(docs).select("id", F.struct("doc_id", "line").alias("first"), "n_links", "earlier")
+    places = lines_of(docs.where("doc_id is not null")).select("doc_id", "line", F.xxhash64("text").alias("id"))
+    judged = places.join(matched, "id").withColumn("removed", F.col("earlier") | (F.struct("doc_id", "line") != F.col("first")))
+    found = judged.where("removed or n_links > 0").groupBy(F.col("doc_id").alias("of")).agg(
+        F.sort_array(F.collect_set(F.when(F.col("removed"), F.col("line")))).alias("removed"), F.sum("n_links").alias("n_links")
     )
-    ids = docs.select("doc_id").distinct().withColumnRenamed("doc_id", "id")
-    return ids.join(texts, F.col("id").eqNullSafe(F.col("doc_id")), "left").select(
-        F.col("id").alias("doc_id"),
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_lines", "n_removed", "n_links")],
-        F.coalesce("kept_text", F.lit("")).alias("kept_text"),
+    found = _written(found, f"{checkpoint_dir(docs.sparkSession)}/lines-{uuid.uuid4().hex}", "found")
+    lines = F.split("text", "\n", -1)
+    removed = F.filter("removed", lambda line: line < F.col("n_lines"))
+    rows = docs.select("doc_id", "text", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"))
+    rows = rows.join(found, F.col("doc_id") == F.col("of"), "left").withColumn("removed", F.coalesce(removed, F.array().cast("array<int>")))
+    return rows.select(
+        "doc_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.size("removed").cast("long").alias("n_removed"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(_without(lines, F.col("removed")), "\n")), F.lit("")).alias("kept_text"),
     )

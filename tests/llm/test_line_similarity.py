@@ -3,6 +3,8 @@
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from basecamp.llm.line_similarity import lines_removed, matched_lines
 
 #: Invented lines; the second and third differ from the first in one word of ten.
@@ -32,13 +34,29 @@ def test_removes_later_matches_only(spark):
     }
 
 
+def test_repeated_ids_get_a_row_each(spark):
+    docs = spark.createDataFrame([(1, "a b\nc d"), (1, "a b\nc d"), (1, "c d"), (2, "c d\ne f")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_removed, r.kept_text) for r in lines_removed(docs).collect())
+    assert got == [(1, 0, "c d"), (1, 1, "a b"), (1, 1, "a b"), (2, 1, "e f")]
+
+
 def test_finds_every_match(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("doc_id < 60")
-    sets = {frozenset(re.findall(r"[^\x20\x09-\x0D]+", line)) for r in docs.collect() for line in r.text.split("\n")} - {frozenset()}
+    texts = {line for r in docs.collect() for line in r.text.split("\n")}
+    sets = [s for s in (frozenset(re.findall(r"[^\x20\x09-\x0D]+", line)) for line in texts) if s]
     links = sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(sets, 2))
     found = matched_lines(docs)
     assert found.count() == len(sets)
-    assert found.agg({"n_links": "sum"}).first()[0] == 2 * links
+    assert found.agg(F.sum("n_links")).first()[0] == 2 * links > 0
+
+
+def test_finds_every_match_among_small_variations(spark):
+    """Lines made up from few words, so that many pairs lie right at the limit."""
+    lines = [" ".join(f"w{(i * k) % 23}" for k in range(1, 3 + i % 19)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [frozenset(line.split()) for line in set(lines)]
+    links = sum(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(sets, 2))
+    assert matched_lines(docs).agg(F.sum("n_links")).first()[0] == 2 * links > 0
 
 
 def test_empty_table(spark):
