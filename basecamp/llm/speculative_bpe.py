@@ -57,6 +57,7 @@ class Vocabulary:
                 self.bytes[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
+        self._bytes = pa.array(self.bytes, pa.large_binary())
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
         a, b, made = (np.array([ids[t] for t in side], np.int64) for side in (*zip(*pairs), [x + y for x, y in pairs]))
         self._rank = {(x, y): r for r, (x, y) in enumerate(zip(a.tolist(), b.tolist()))}
@@ -71,7 +72,10 @@ class Vocabulary:
         self._single = {self.bytes[i]: i for i in range(size) if len(self.bytes[i]) == 1 and i not in self.special.values()}
         whole = [i for t, i in ids.items() if t not in self.special and self.merge(self.bytes[i]) == [i]]
         self._tokens = {self.bytes[i]: i for i in whole}
-        self._longest = max(map(len, self._tokens))
+        # The longest token that starts with each three bytes; shorter starts only occur at a word's end.
+        self._longest: dict[bytes, int] = {}
+        for token in self._tokens:
+            self._longest[token[:3]] = max(len(token), self._longest.get(token[:3], 0))
         self._pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._known: dict[str, bytes] = {}
 
@@ -98,9 +102,9 @@ class Vocabulary:
         """Greedy longest match."""
         if (whole := self._tokens.get(word)) is not None:
             return [whole]
-        out, at, tokens = [], 0, self._tokens
+        out, at, tokens, longest = [], 0, self._tokens, self._longest
         while at < len(word):
-            end = min(len(word), at + self._longest)
+            end = at + longest.get(word[at : at + 3], 2)
             while (found := tokens.get(word[at:end])) is None:
                 end -= 1
             out.append(found)
@@ -170,9 +174,13 @@ class Vocabulary:
             out.append(b"".join(b"".join(i) + s for i, s in zip(ids, special)))
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of token ids; bytes that are no UTF-8 become replacement characters."""
+        tokens = self._bytes.take(ids.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1, 8 * tokens.offset)
+        data = memoryview(tokens.buffers()[2] or b"")
+        ends = starts[np.cumsum([0, *ids.value_lengths().to_pylist()])].tolist()
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -207,8 +215,8 @@ def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary_of(vocabulary)
         for batch in batches:
-            texts = [bpe.decode(ids) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            texts = pa.array(bpe.decode(batch.column("ids")), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     tokens = tokens.select("doc_id", "ids")
     return tokens.mapInArrow(decode, with_fields(tokens, text="string"))

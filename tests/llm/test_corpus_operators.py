@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,7 +143,7 @@ def test_encoding_matches_the_tokenizer():
     texts = ["", "zz" * 5000, *("".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(5000))]
     for mine, own in zip(bpe.encode(texts), tokenizer.encode_batch(texts, add_special_tokens=False)):
         ids = np.frombuffer(mine, "<i4").tolist()
-        assert ids == own.ids and bpe.decode(ids) == tokenizer.decode(own.ids, skip_special_tokens=False)
+        assert ids == own.ids and bpe.decode(pa.array([ids], pa.list_(pa.int32()))) == [tokenizer.decode(own.ids, skip_special_tokens=False)]
 
 
 def test_vectors_link_by_label_and_direction(spark):
