@@ -198,7 +198,7 @@ def median_class(probability: Column, classes: int) -> Column:
 
 
 def review_rating_model(stg_reviews: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Learn star ratings from review text (multinomial naive Bayes on hashed words and word pairs).
+    """Learn star ratings from review text (multinomial naive Bayes on hashed words).
 
     Trains on rows with rating 1..5 and non-empty text outside the held-out
     set; predicts a rating for every review with non-empty text.

@@ -1,9 +1,9 @@
 """Latest-version tables from repeated deliveries.
 
 Raw deliveries of a key arrive over time; the current table keeps, per key,
-the row with the greatest ``loaded_at``.  The pick is a hash aggregate of
-``max(struct(loaded_at, ...))``, combined map-side, so it needs no sort and
-no key ever has to be gathered whole.  Merging is idempotent and order-free:
+the row with the greatest ``loaded_at``.  The pick is an aggregate of
+``max(struct(loaded_at, ...))``, which Spark sorts for but combines map-side,
+so no key ever has to be gathered whole.  Merging is idempotent and order-free:
 merging a batch twice, or the same rows split into any batches, gives the
 same table as one pass over all rows.
 """
