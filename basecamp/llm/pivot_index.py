@@ -7,7 +7,9 @@ label and pair of pivots: a list holds the vectors that have both pivots among
 their nearest, which is to say all that share at least two.  Only members of a
 list are compared, exactly, and each pair counts in the first list it shares.
 
-Pivots are a bounded sample of the vectors; every vector is indexed.
+Pivots are a bounded sample of the vectors, kept apart from each other: in a
+large group of near copies most pivots would otherwise be members, and their
+order around each vector mere noise.  Every vector is indexed.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ COSINE = 0.98
 NEAREST = 8
 #: Pivots at most; below that their number follows twice the square root of the number of vectors.
 PIVOTS = 4096
+#: Cosine that two pivots stay below.
+APART = 0.9
 _PAIRS = np.array(list(combinations(range(NEAREST), 2)))
 
 
@@ -63,6 +67,19 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, axis=1), axis=1), axis=1)
 
 
+def spread_out(vectors: np.ndarray, number: int) -> np.ndarray:
+    """The first ``number`` of some unit vectors that are not close to one taken before."""
+    taken = np.empty((min(number, len(vectors)), vectors.shape[1]))
+    count = 0
+    for vector in vectors:
+        if count == len(taken):
+            break
+        if not count or (taken[:count] @ vector).max() < APART:
+            taken[count] = vector
+            count += 1
+    return taken[:count]
+
+
 def _compared(table: pa.Table) -> pa.Table:
     """Links of each member of some inverted lists, and links that span their groups."""
     numbers = {c: np.asarray(table.column(c)) for c in ("id", "copies", "own", "list", "second", "low", "high")}
@@ -118,11 +135,12 @@ def similar_vectors(embeddings: DataFrame) -> DataFrame:
     if amounts is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     number = min(PIVOTS, max(2 * NEAREST, int(2 * math.sqrt(amounts["count"]))))
-    sample = distinct.where(F.col("width") == amounts["width"]).orderBy(F.xxhash64("id"), "id").select("vector").limit(number)
-    drawn = [np.frombuffer(r.vector) for r in sample.collect()]
+    sample = distinct.where(F.col("width") == amounts["width"]).orderBy(F.xxhash64("id"), "id").select("vector").limit(2 * number)
+    drawn = np.stack([np.frombuffer(r.vector) for r in sample.collect()])
+    drawn = spread_out(drawn / np.linalg.norm(drawn, axis=1, keepdims=True), number)
     pivots = np.random.default_rng(7).normal(size=(2 * NEAREST, amounts["width"] // 8))
-    pivots = np.concatenate([drawn, pivots])[: max(len(drawn), 2 * NEAREST)]
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = np.concatenate([drawn, pivots])[: max(len(drawn), 2 * NEAREST)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,6 +165,19 @@ def test_vectors_link_by_label_and_direction(spark):
     assert pivot_index.similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_inside_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(3)
+    noise = rng.normal(size=(2000, 64))
+    group = rng.normal(size=64) + 0.1 * noise
+    vectors = np.concatenate([group, rng.normal(size=(1000, 64))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in pivot_index.similar_vectors(table).collect()}
+    counts = np.array([found[i] for i in range(len(vectors))])
+    assert linked.sum() > 3_000_000 and (counts <= linked).all() and counts.sum() >= 0.9 * linked.sum()
+
+
 def test_scores_of_known_words_and_base(docs, empty):
     docs = docs.select("doc_id", "text", (F.coalesce("doc_id", F.lit(0)) % 7 != 2).alias("learned"))
     model = context_mixing.fit(docs.where("learned"))
