@@ -195,6 +195,17 @@ def test_scores_of_known_words_and_base(docs, empty):
     assert context_mixing.scored(empty.selectExpr("doc_id", "text", "true as learned"), context_mixing.fit(empty)).count() == 0
 
 
+def test_language_model_learns_the_same_however_words_are_dealt(spark, docs):
+    key, models = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    usual = spark.conf.get(key)
+    for size in ("10000", "20"):
+        spark.conf.set(key, size)
+        models.append(context_mixing.fit(docs))
+    spark.conf.set(key, usual)
+    assert np.array_equal(models[0].tables, models[1].tables)
+    assert np.allclose(models[0].weights, models[1].weights) and np.isclose(models[0].whole, models[1].whole)
+
+
 def test_language_on_held_out_documents(spark, data_root, docs, empty):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = language_crf.fit(*language_crf.labelled_sample(table, F.col("doc_id") % 4 != 2))
