@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basecamp.llm import (
     chunk_recipes,
+    collocations,
     context_mixing,
     dart_minhash,
     language_crf,
@@ -21,6 +22,7 @@ from basecamp.llm import (
     packing,
     pivot_index,
     repeated_passages,
+    secret_spans,
     speculative_bpe,
     toxicity,
 )
@@ -103,3 +105,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def find_secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of secrets of each known form in every document, and the places of all secrets."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir).encode()
+    found = secret_spans.secret_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = secret_spans.KINDS[:3]
+    base = F.sha2(secret_spans.listed(F.col("spans"), known), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, known), base, secret_spans.listed(F.col("spans")).alias("spans"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 tightest phrases of two to four words of every language."""
+    return collocations.collocations(collocations.phrase_counts(read_table(spark, data_dir, "documents")))
