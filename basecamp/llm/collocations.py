@@ -16,6 +16,7 @@ a huge corpus, more phrases are counted, and the result stays the same.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,10 +30,11 @@ from pyspark.sql.window import Window
 
 from basecamp.llm.hashing import mix
 from basecamp.llm.tables import texts_of
+from basecamp.sources.storage import checkpoint_dir
 
 LONGEST = 4
 #: Words of one index; a longer text is cut between pieces, where no phrase lies.
-SHARE = 3_000_000
+SHARE = 2_000_000
 #: Bits of the filter, a power of two.
 FILTER_BITS = 1 << 27
 
@@ -206,7 +208,11 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
                 yield _phrase_rows(lang, texts, found.count, length)
 
     rows = docs.mapInArrow(counted, "lang string, phrase string, words int, n long")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0))
+    totals = rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0))
+    # Few phrases are left; written down, they serve every step that follows.
+    target = f"{checkpoint_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
+    totals.write.parquet(target)
+    return docs.sparkSession.read.parquet(target)
 
 
 def _phrase_rows(lang: str, phrases: pa.Array, counts: np.ndarray, words: int) -> pa.RecordBatch:
