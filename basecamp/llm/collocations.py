@@ -37,6 +37,8 @@ LONGEST = 4
 SHARE = 2_000_000
 #: Bits of the filter, a power of two.
 FILTER_BITS = 1 << 27
+#: Parts of a language that are ranked apart first.
+PARTS = 64
 
 #: Of each byte: 0 in words, 1 between words, 2 between pieces.
 _KIND = np.zeros(256, np.uint8)
@@ -164,10 +166,11 @@ def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
             single, pairs = WordIndex(numbers, 2).phrases()
             codes = _codes(lang, words)
             for code, found in ((codes[single.word - 1], single), (_pair_codes(codes, single, pairs), pairs)):
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(found.count.astype(np.int32))], ["code", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.uint32).view(np.int32)), pa.array(found.count.astype(np.int32))], ["code", "n"])
 
+    # Half of each hash is enough: phrases that share it are counted together, so none is missed.
     # Each share has every code once, so nothing is gained by adding up before the exchange.
-    codes = docs.mapInArrow(counted, "code long, n int").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+    codes = docs.mapInArrow(counted, "code int, n int").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
     place = F.pmod("code", F.lit(FILTER_BITS))
     words = codes.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(code, {FILTER_BITS}) & 63 as int))")).alias("bits")
@@ -253,7 +256,10 @@ def collocations(counts: DataFrame, top: int = 2000, share: int = 80) -> DataFra
     alone = scored.join(longer, ["lang", "phrase"], "left").where(
         F.expr(f"longest is null or 100 * cast(longest as decimal(20, 0)) < {share} * cast(a as decimal(20, 0))")
     )
-    first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = alone.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    # The first of a language are among the first of its parts, so no task ranks a whole language.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    likely = alone.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     total = counts.where("words = 0").select("lang", F.col("f").alias("n"))
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
