@@ -202,26 +202,30 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
             known = words.cast(pa.large_string())
             levels = WordIndex(numbers, LONGEST).phrases(lambda pairs: _is_set(bits, _pair_codes(codes, single, pairs)))
             single = next(levels)
-            yield _phrase_rows(lang, pa.array([""], pa.large_string()), single.count.sum(keepdims=True), 0)
+            yield _phrase_rows(lang, pa.array([""], pa.large_string()), single.count.sum(keepdims=True))
             texts = known.take(pa.array(single.word - 1))
             frequent = _is_set(bits, codes[single.word - 1])
-            yield _phrase_rows(lang, texts.filter(pa.array(frequent)), single.count[frequent], 1)
-            for length, found in enumerate(levels, 2):
+            yield _phrase_rows(lang, texts.filter(pa.array(frequent)), single.count[frequent])
+            for found in levels:
                 texts = pc.binary_join_element_wise(known.take(pa.array(found.word - 1)), texts.take(pa.array(found.rest)), space)
-                yield _phrase_rows(lang, texts, found.count, length)
+                yield _phrase_rows(lang, texts, found.count)
 
-    rows = docs.mapInArrow(counted, "lang string, phrase string, words int, n long")
-    totals = rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where((F.col("f") >= least) | (F.col("words") == 0))
+    totals = docs.mapInArrow(counted, "phrase string, n int").groupBy("phrase").agg(F.sum("n").alias("f"))
+    phrase = F.substring_index("phrase", "\n", -1)
+    words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    lang = F.expr("left(phrase, length(phrase) - length(substring_index(phrase, '\n', -1)) - 1)")
+    totals = totals.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "f").where((F.col("f") >= least) | (F.col("words") == 0))
     # Few phrases are left; written down, they serve every step that follows.
     target = f"{checkpoint_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     totals.write.parquet(target)
     return docs.sparkSession.read.parquet(target)
 
 
-def _phrase_rows(lang: str, phrases: pa.Array, counts: np.ndarray, words: int) -> pa.RecordBatch:
-    size = len(phrases)
-    columns = [pa.repeat(lang, size), phrases.cast(pa.string()), pa.repeat(pa.scalar(words, pa.int32()), size), pa.array(counts.astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+def _phrase_rows(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """Language and phrase go into one text, which makes the rows of the exchange smaller; no phrase has a line break."""
+    start, nothing = pa.scalar(f"{lang}\n", pa.large_string()), pa.scalar("", pa.large_string())
+    keys = pc.binary_join_element_wise(start, phrases, nothing).cast(pa.string())
+    return pa.RecordBatch.from_arrays([keys, pa.array(counts.astype(np.int32))], ["phrase", "n"])
 
 
 def collocations(counts: DataFrame, top: int = 2000, share: int = 80) -> DataFrame:

@@ -49,7 +49,7 @@ def _same(spark, rows, least, top):
 def test_odd_texts(spark):
     """Texts made up so that parts, ties and borders of pieces matter."""
     rows = [
-        ("New York City is new. York! new york\tcity", "en"), ("A b a b A B a b", "en"), ("éa É éa É\x0béa", None), ("éa É", "und"),
+        ("New York City is new. York! new york\tcity", "en"), ("A b a b A B a b", "en"), ("éa É éa É\x0béa", None), ("éa É", "und"), ("a b a b", "x\ny"),
         (None, "en"), ("", "fr"), (" \n.", "fr"), ("x\x00y z x\x00y z", "de"), ("new york city", "en"), ("new york city", "en"),
     ]
     assert _same(spark, rows, 2, 5)
