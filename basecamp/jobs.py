@@ -20,7 +20,7 @@ from basecamp.plans.models import ModelSet
 from basecamp.sources import csv_files, publish
 from basecamp.sources.raw import RawInputs, read_raw
 from basecamp.sources.raw import scan_source as _scan_source
-from basecamp.sources.storage import new_version, output_root
+from basecamp.sources.storage import checkpoint_dir, new_version, output_root
 from basecamp.schemas import BOOKING_STATUSES
 
 AsOf = dt.date | str | None
@@ -180,8 +180,13 @@ def check_relationships(
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    """The 35 declared checks over staging, core marts and reports: one row per check with its failures."""
+    """The 35 declared checks over staging, core marts and reports: one row per check with its failures.
+
+    The fact is worked out once, in a checkpoint that its own checks and both reports read.
+    """
+    checkpoint_dir(spark)
     m = models(spark, data_dir, as_of)
+    m = m.with_marts(fct_bookings=m.fct_bookings.checkpoint())
     names = {c.model for c in quality.DECLARED_CHECKS} | {c.parent for c in quality.DECLARED_CHECKS if c.parent}
     tables = {name: m.model(name) for name in names}
     return quality.check_failures(tables, quality.DECLARED_CHECKS)

@@ -2,20 +2,19 @@
 
 The project declares 35 checks on staging, core marts and reports (unique
 and not-null keys, foreign keys that must find a parent, enumerations with
-accepted values).  ``quality_report`` evaluates them with as few passes as
-possible: all not-null and accepted-values counts of one model come from a
-single aggregate, each unique check is one grouped count and each
-relationship check one anti join, and the per-check counts are unioned into
-one small report.
+accepted values).  ``check_failures`` answers any
+number of them in one pass over the tables and one exchange of their keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basecamp.functions.measures import count_where
 from basecamp.schemas import BOOKING_STATUSES, PAYMENT_STATUSES, RATINGS
@@ -71,7 +70,7 @@ class Check:
     values: tuple = ()
 
 
-def _key(layer: str, model: str, column: str) -> list[Check]:
+def _keyed(layer: str, model: str, column: str) -> list[Check]:
     return [Check(layer, model, column, "unique"), Check(layer, model, column, "not_null")]
 
 
@@ -84,25 +83,25 @@ def _reference(layer: str, model: str, column: str, parent: str, parent_column:
 
 # The project's declared checks, layer by layer.
 DECLARED_CHECKS: tuple[Check, ...] = tuple(
-    _key("staging", "stg_customers", "customer_id")
-    + _key("staging", "stg_adventures", "adventure_id")
-    + _key("staging", "stg_bookings", "booking_id")
+    _keyed("staging", "stg_customers", "customer_id")
+    + _keyed("staging", "stg_adventures", "adventure_id")
+    + _keyed("staging", "stg_bookings", "booking_id")
     + _reference("staging", "stg_bookings", "customer_id", "stg_customers", "customer_id")
     + _reference("staging", "stg_bookings", "adventure_id", "stg_adventures", "adventure_id")
     + [Check("staging", "stg_bookings", "status", "accepted_values", values=BOOKING_STATUSES)]
-    + _key("staging", "stg_payments", "payment_id")
+    + _keyed("staging", "stg_payments", "payment_id")
     + _reference("staging", "stg_payments", "booking_id", "stg_bookings", "booking_id")
     + [Check("staging", "stg_payments", "payment_status", "accepted_values", values=PAYMENT_STATUSES)]
-    + _key("staging", "stg_reviews", "review_id")
+    + _keyed("staging", "stg_reviews", "review_id")
     + [Check("staging", "stg_reviews", "rating", "accepted_values", values=RATINGS)]
     + _reference("staging", "stg_reviews", "booking_id", "stg_bookings", "booking_id")
-    + _key("core", "dim_customers", "customer_id")
-    + _key("core", "dim_adventures", "adventure_id")
-    + _key("core", "fct_bookings", "booking_id")
+    + _keyed("core", "dim_customers", "customer_id")
+    + _keyed("core", "dim_adventures", "adventure_id")
+    + _keyed("core", "fct_bookings", "booking_id")
     + _reference("core", "fct_bookings", "customer_id", "dim_customers", "customer_id")
     + _reference("core", "fct_bookings", "adventure_id", "dim_adventures", "adventure_id")
-    + _key("reports", "customer_metrics", "customer_id")
-    + _key("reports", "adventure_reporting", "adventure_id")
+    + _keyed("reports", "customer_metrics", "customer_id")
+    + _keyed("reports", "adventure_reporting", "adventure_id")
 )
 
 LAYERS = ("staging", "core", "reports")
@@ -114,13 +113,28 @@ def checks_of(layer: str, checks: Iterable[Check] = DECLARED_CHECKS) -> list[Che
     return [c for c in checks if c.layer == layer]
 
 
-def _report_row(check: Check, failures: Column) -> list[Column]:
-    return [
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_name"),
-        failures.cast("long").alias("failures"),
-    ]
+def _key_groups(checks: Sequence[Check]) -> list[list[tuple[str, str]]]:
+    """Columns that share their keys: each child column stands with the parent column it refers to."""
+    groups: list[list[tuple[str, str]]] = []
+    for check in checks:
+        if check.kind == "accepted_values":
+            continue
+        joined = [(check.model, check.column)]
+        if check.kind == "relationships":
+            joined.append((check.parent, check.parent_column))
+        for group in [g for g in groups if set(g) & set(joined)]:
+            groups.remove(group)
+            joined = group + [c for c in joined if c not in group]
+        groups.append(joined)
+    return groups
+
+
+def _key(df: DataFrame, column: str) -> list[Column]:
+    """An integer key as a number, any other as text."""
+    integral = isinstance(df.schema[column].dataType, T.IntegralType)
+    nothing = F.lit(None)
+    number = F.col(column).cast("long") if integral else nothing.cast("long")
+    return [number.alias("number"), (nothing if integral else F.col(column)).cast("string").alias("word")]
 
 
 def check_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -128,38 +142,55 @@ def check_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
     unique and accepted_values count distinct offending values; not_null and
     relationships count offending rows.  ``passed`` is ``failures = 0``.
+
+    Each table is read once.  A row gives one entry for every checked column: the
+    key, and the column it stands in.  Entries are counted by key, partly before the
+    exchange, so a frequent key is a single row there; a key's counts
+    in parent and child columns then answer all its checks together.
     """
-    parts: list[DataFrame] = []
-    per_model: dict[str, list[Check]] = {}
-    for check in checks:
-        if check.kind in ("not_null", "accepted_values"):
-            per_model.setdefault(check.model, []).append(check)
-    for model, model_checks in per_model.items():
-        measures = []
-        for i, check in enumerate(model_checks):
-            if check.kind == "not_null":
-                measures.append(count_where(F.col(check.column).isNull()).alias(f"_c{i}"))
-            else:
-                offending = F.when(_not_accepted(check.column, check.values), F.col(check.column))
-                measures.append(F.count_distinct(offending).alias(f"_c{i}"))
-        counts = tables[model].agg(*measures)
-        rows = F.array(*[F.struct(*_report_row(c, F.col(f"_c{i}"))) for i, c in enumerate(model_checks)])
-        parts.append(counts.select(F.inline(rows)))
-    for check in checks:
+    groups = _key_groups(checks)
+    place = {column: (g, slot) for g, group in enumerate(groups) for slot, column in enumerate(group)}
+    listed = [c for c in checks if c.kind == "accepted_values"]
+    entries: dict[str, list[Column]] = {}
+
+    def add(model: str, group: int, slot: int, key: list[Column]) -> None:
+        entries.setdefault(model, []).append(F.struct(F.lit(group).alias("key_group"), F.lit(slot).alias("slot"), *key))
+
+    for (model, column), (group, slot) in place.items():
+        add(model, group, slot, _key(tables[model], column))
+    for i, check in enumerate(listed, len(groups)):
+        offending = F.when(_not_accepted(check.column, check.values), F.col(check.column)).cast("string")
+        add(check.model, i, 0, [F.lit(None).cast("long").alias("number"), offending.alias("word")])
+    rows = reduce(DataFrame.unionByName, [tables[model].select(F.inline(F.array(*e))) for model, e in entries.items()])
+    width = max([len(g) for g in groups], default=1)
+    keys = rows.groupBy("key_group", "number", "word").agg(*[count_where(F.col("slot") == i).alias(f"in_{i}") for i in range(width)])
+
+    present = F.col("number").isNotNull() | F.col("word").isNotNull()
+
+    def failures(check: Check) -> Column:
+        if check.kind == "accepted_values":
+            return count_where((F.col("key_group") == len(groups) + listed.index(check)) & present)
+        group, slot = place[check.model, check.column]
+        here, held = F.col("key_group") == group, F.col(f"in_{slot}")
         if check.kind == "unique":
-            failing = check_unique(tables[check.model], check.column)
-            parts.append(failing.agg(*_report_row(check, F.count(F.lit(1)))))
-        elif check.kind == "relationships":
-            orphans = check_relationships(
-                tables[check.model], check.column, tables[check.parent], check.parent_column
-            )
-            parts.append(orphans.agg(*_report_row(check, F.count(F.lit(1)))))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.select(
-        "model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed")
-    )
+            return count_where(here & present & (held > 1))
+        if check.kind == "not_null":
+            return F.sum(F.when(here & ~present, held))
+        parent = F.col(f"in_{place[check.parent, check.parent_column][1]}")
+        return F.sum(F.when(here & present & (parent == 0), held))
+
+    counts = keys.agg(*[F.coalesce(failures(c), F.lit(0)).cast("long").alias(f"check_{i}") for i, c in enumerate(checks)])
+    report = [
+        F.struct(
+            F.lit(c.model).alias("model"),
+            F.lit(c.column).alias("column_name"),
+            F.lit(c.kind).alias("check_name"),
+            F.col(f"check_{i}").alias("failures"),
+            (F.col(f"check_{i}") == 0).alias("passed"),
+        )
+        for i, c in enumerate(checks)
+    ]
+    return counts.select(F.inline(F.array(*report)))
 
 
 def failed(report_rows: Iterable) -> bool:

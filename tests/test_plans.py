@@ -5,6 +5,7 @@ import re
 import pytest
 
 from basecamp import jobs
+from basecamp.operators import quality
 
 PLAN_JOBS = [
     "fct_bookings",
@@ -150,3 +151,13 @@ def test_hot_customer_partition_is_split(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_checks_share_one_exchange_of_keys(spark, odd_dir):
+    """All 35 checks over stored tables read each table once and exchange keys once."""
+    models = jobs.models(spark, odd_dir, "2025-01-01")
+    names = {c.model for c in quality.DECLARED_CHECKS}
+    stored = {name: spark.createDataFrame([], models.model(name).schema) for name in names}
+    plan = _plan(quality.check_failures(stored, quality.DECLARED_CHECKS))
+    assert _hash_exchanges(plan) == 1 and len(re.findall(r"Exchange SinglePartition", plan)) <= 1
+    assert "Join" not in plan and len(re.findall(r"Scan|LocalTable", plan)) <= len(names)
