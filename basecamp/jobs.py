@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basecamp.operators import analytics, generate, identity, learning, quality, reporting, versions
-from basecamp.plans import build, incremental
+from basecamp.operators import analytics, generate, history, identity, learning, quality, reporting, suggestions, versions
+from basecamp.plans import build, clean, incremental
 from basecamp.plans.models import ModelSet
 from basecamp.sources import csv_files, publish
+from basecamp.sources.key_ranges import KeyRangeTable
 from basecamp.sources.raw import RawInputs, read_raw
 from basecamp.sources.raw import scan_source as _scan_source
 from basecamp.sources.storage import checkpoint_dir, new_version, output_root
@@ -302,6 +303,18 @@ def inactive_adventure_bookings(spark: SparkSession, data_dir: str, as_of: AsOf
     return analytics.inactive_adventure_bookings(m.dim_adventures, m.fct_bookings, as_of)
 
 
+def departure_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travellers booked per adventure and trip date against the group size limit, for operations planning."""
+    limits = spark.read.parquet(f"{data_dir.rstrip('/')}/raw_group_limits.parquet")
+    return analytics.departure_utilisation(RawInputs.from_folder(spark, data_dir).bookings, limits)
+
+
+def adventures_booked_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each adventure, the ``k`` active ones that share most customers with it, to suggest a next trip."""
+    raw = RawInputs.from_folder(spark, data_dir)
+    return suggestions.adventures_booked_together(raw.adventures, raw.bookings, k)
+
+
 def status_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status changes between consecutive deliveries of a booking, with the bookings showing each."""
     return analytics.status_transition_report(RawInputs.from_folder(spark, data_dir).bookings)
@@ -336,19 +349,30 @@ def merge_booking_versions(spark: SparkSession, data_dir: str, target: str | Non
     The table holds the latest delivered row of each booking.  Re-applying a
     batch changes nothing.  Without ``target`` a new table location is used.
     """
-    location = target or _fresh_location(spark, None, "current_bookings")
-    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).bookings, "booking_id", location, "current.bookings")
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).bookings, "booking_id", target or _fresh_location(spark, None, "current_bookings"))
 
 
 def latest_customer_version(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the raw customer deliveries into the current-customers table at ``target``; return it."""
-    location = target or _fresh_location(spark, None, "current_customers")
-    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).customers, "customer_id", location, "current.customers")
+    return _merge_current(spark, RawInputs.from_folder(spark, data_dir).customers, "customer_id", target or _fresh_location(spark, None, "current_customers"))
+
 
+def _merge_current(spark: SparkSession, batch: DataFrame, key: str, location: str) -> DataFrame:
+    """Only key ranges that the batch touches are rewritten."""
+    stored = KeyRangeTable(spark, location, key).update(batch, lambda current, rows: versions.merge_latest(current, rows, key))
+    return stored if stored is not None else batch
 
-def _merge_current(spark: SparkSession, batch: DataFrame, key: str, location: str, name: str) -> DataFrame:
-    table = publish.VersionedTable(spark, location)
-    return table.commit(versions.merge_latest(table.current(), batch, key), name)
+
+def customer_history(spark: SparkSession, data_dir: str, target: str | None = None, span: int = 1_000_000) -> DataFrame:
+    """Bring the stored customer history at ``target`` up to date with the landed customer rows; return it.
+
+    One row per version of a customer's record with the period in which it was valid.  Only
+    key ranges with landed rows are rewritten.  Without ``target`` a new table is started.
+    """
+    table = KeyRangeTable(spark, target or _fresh_location(spark, None, "customer_history"), "customer_id", span)
+    landed = RawInputs.from_folder(spark, data_dir).customers
+    merged = table.update(landed, lambda stored, rows: history.merge_history(stored, rows, "customer_id", history.CUSTOMER_VALUES))
+    return merged if merged is not None else history.merge_history(None, landed, "customer_id", history.CUSTOMER_VALUES)
 
 
 def customer_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,6 +441,11 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None, as
     return build.full_refresh(spark, data_dir, root or f"{output_root(spark)}/refresh", as_of)
 
 
+def clean_refresh(spark: SparkSession, data_dir: str, root: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Clean the landed tables, set rejected rows aside and publish marts on which every declared check passes; return the fact."""
+    return clean.clean_refresh(spark, data_dir, root or f"{output_root(spark)}/clean", as_of)
+
+
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str, root: str | None = None, stop_after: int = 7) -> DataFrame:
     """A full refresh stopped after ``stop_after`` writes, then resumed; returns the resumed run's listing."""
     base = root or _fresh_location(spark, None, "refresh_restart")

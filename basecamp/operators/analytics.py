@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basecamp.functions.joins import left_join_non_null
 from basecamp.functions.measures import as_date, count_where, days_between, money, ratio, utc_date
+from basecamp.operators.versions import latest_versions
 from basecamp.schemas import BOOKING_STATUSES
 
 
@@ -567,3 +568,20 @@ def customer_value_by_cohort(fct: DataFrame, stg_customers: DataFrame) -> DataFr
         cumulative.alias("cumulative_spend_usd"),
         ratio(cumulative, F.col("cohort_size")).alias("spend_per_customer_usd"),
     )
+
+
+def departure_utilisation(raw_bookings: DataFrame, group_limits: DataFrame) -> DataFrame:
+    """Places taken per adventure and trip date against the adventure's group size limit.
+
+    A booking counts with its latest delivery, so delivering a row again changes nothing.
+    Only the status ``cancelled``, exactly so written, frees its places.  utilisation is a
+    fraction, above 1 when overbooked and NULL without a limit or with one of zero.
+    """
+    taken = latest_versions(raw_bookings, "booking_id").where(
+        ~F.col("status").eqNullSafe("cancelled") & F.col("adventure_id").isNotNull() & F.col("trip_date").isNotNull()
+    )
+    departures = taken.groupBy("adventure_id", "trip_date").agg(
+        F.count(F.lit(1)).alias("bookings"), F.coalesce(F.sum("num_travelers"), F.lit(0)).cast("long").alias("booked_travelers")
+    )
+    limited = departures.join(group_limits.select("adventure_id", "max_travelers"), "adventure_id", "left")
+    return limited.withColumn("utilisation", ratio(F.col("booked_travelers"), F.col("max_travelers")))

@@ -35,7 +35,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def _not_accepted(column: str, values: Sequence) -> Column:
+def not_accepted(column: str, values: Sequence) -> Column:
     c = F.col(column)
     return c.isNotNull() & ~c.isin(*values)
 
@@ -43,7 +43,7 @@ def _not_accepted(column: str, values: Sequence) -> Column:
 def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     """Distinct non-NULL values outside ``values`` (exact comparison), as text, with their row counts."""
     return (
-        df.where(_not_accepted(column, values))
+        df.where(not_accepted(column, values))
         .groupBy(F.col(column).cast("string").alias("value"))
         .agg(F.count(F.lit(1)).alias("n_records"))
     )
@@ -159,7 +159,7 @@ def check_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     for (model, column), (group, slot) in place.items():
         add(model, group, slot, _key(tables[model], column))
     for i, check in enumerate(listed, len(groups)):
-        offending = F.when(_not_accepted(check.column, check.values), F.col(check.column)).cast("string")
+        offending = F.when(not_accepted(check.column, check.values), F.col(check.column)).cast("string")
         add(check.model, i, 0, [F.lit(None).cast("long").alias("number"), offending.alias("word")])
     rows = reduce(DataFrame.unionByName, [tables[model].select(F.inline(F.array(*e))) for model, e in entries.items()])
     width = max([len(g) for g in groups], default=1)

@@ -99,7 +99,7 @@ def build_all_models(spark: SparkSession, data_dir: str, root: str | None = None
     Returns one row per published object (layer, name, kind, row_count).
     """
     base = output_root(spark, root)
-    run_date = _resolve_as_of(spark, as_of)
+    run_date = resolve_as_of(spark, as_of)
     register_raw_inputs(spark, data_dir)
     published = publish_staging_views(spark)
     models = ModelSet(RawInputs.from_catalog(spark), run_date)
@@ -117,7 +117,7 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None,
     if every core check passes; otherwise the earlier marts stay as they were.
     """
     base = output_root(spark, root)
-    run_date = _resolve_as_of(spark, as_of)
+    run_date = resolve_as_of(spark, as_of)
     register_raw_inputs(spark, data_dir)
     publish_staging_views(spark)
     models = ModelSet(RawInputs.from_catalog(spark), run_date)
@@ -134,7 +134,7 @@ def validated_build(spark: SparkSession, data_dir: str, root: str | None = None,
     return spark.createDataFrame([tuple(r) for r in rows], quality.REPORT_SCHEMA)
 
 
-def _resolve_as_of(spark: SparkSession, as_of) -> dt.date:
+def resolve_as_of(spark: SparkSession, as_of) -> dt.date:
     """The run date, resolved once so that every model of a run agrees on it."""
     if as_of is None:
         return spark.range(1).select(as_date(None).alias("d")).first()["d"]
@@ -206,7 +206,7 @@ def full_refresh(
     """
     base = output_root(spark, root)
     journal = _Journal(spark, base)
-    run_date = _resolve_as_of(spark, as_of)
+    run_date = resolve_as_of(spark, as_of)
     run_id = run_id or uuid.uuid4().hex
     history = journal.rows(run_id)
     done = {(r["layer"], r["name"]): r for r in history if r["event"] == "published"}
@@ -345,7 +345,7 @@ def publish_layers(
     row per published object: schema, name, kind and row_count.
     """
     base = output_root(spark, root)
-    run_date = _resolve_as_of(spark, as_of)
+    run_date = resolve_as_of(spark, as_of)
     outputs = list(outputs if outputs is not None else twelve_model_outputs())
     raw = RawInputs.from_folder(spark, data_dir)
     raw_schema = next((schema_for(o.custom_schema, default_schema) for o in outputs if o.name.startswith("raw_")), RAW_LAYER)

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-RAW_TABLES = ("raw_customers", "raw_adventures", "raw_bookings", "raw_payments", "raw_reviews")
+RAW_TABLES = ("raw_customers", "raw_adventures", "raw_bookings", "raw_payments", "raw_reviews", "raw_group_limits")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
