@@ -10,12 +10,12 @@ one that most of its words' probability falls on.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,13 @@ from basecamp.llm.hashing import mix
 from basecamp.llm.tables import looked_up, texts_of, with_fields
 
 #: Labelled documents the model is trained on, at most.
-SAMPLE = 4_000
+SAMPLE = 1_500
 #: Words of a training sequence; two documents' words follow each other in it.
 STRETCH = 24
 SLOTS = 1 << 17
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
-_OTHERS = re.compile(r"[^\w\n]|[\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_OTHERS = regex.compile(r"[^\p{L}\n]+")
 _REMEMBERED = 700_000
 
 
@@ -113,31 +113,42 @@ def marginals(evidence: np.ndarray, counts: np.ndarray, transitions: np.ndarray)
 
 
 def _sequences(texts: list[str], langs: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Training words and their languages, in sequences of STRETCH words.
+    """All words with letters and their languages, in sequences of STRETCH words.
 
-    A sequence takes half of its words from one document and half from the
-    next, wherever in the text, so that transitions are learned from texts
-    that change and texts that go on.
+    A sequence takes half of its words from one stretch of a document and half from
+    that of another, so that transitions are learned from texts that
+    change and texts that go on.  The last stretch of a text begins early enough to be
+    full; a text too short for one repeats its words.
     """
-    rng = np.random.default_rng(11)
     words, labels, half = [], [], STRETCH // 2
     for text, lang in zip(texts, langs):
         own = [w for w in text.encode().split() if _LETTER.search(w.decode())]
-        for at in rng.integers(0, max(1, len(own) - half + 1), size=4):
-            if len(own) >= half:
-                words.append(own[at : at + half])
-                labels.append(lang)
-    order = rng.permutation(len(words) - len(words) % 2)
+        if not own:
+            continue
+        own *= -(-half // len(own)) if len(own) < half else 1
+        for at in range(0, len(own), half):
+            at = min(at, len(own) - half)
+            words.append(own[at : at + half])
+            labels.append(lang)
+    if len(words) % 2:
+        words.append(words[-1])
+        labels.append(labels[-1])
+    order = np.random.default_rng(11).permutation(len(words))
     return [w for i in order for w in words[i]], np.repeat(np.array(labels, np.int64)[order], half)
 
 
-def fit(texts: list[str], labels: list[str], rounds: int = 4, rate: float = 0.5) -> Model:
-    """A model from texts and their languages, by stochastic gradient steps on the likelihood of whole sequences."""
+def fit(texts: list[str], labels: list[str], rounds: int = 3, rate: float = 0.5) -> Model:
+    """A model from texts and their languages, by stochastic gradient steps on the likelihood of whole sequences.
+
+    Without any text that has a letter, it gives every text with one the first language.
+    """
     languages = sorted(set(labels)) or [UNKNOWN]
     numbers = {name: i for i, name in enumerate(languages)}
     size = len(languages)
     model = Model(languages, np.zeros((SLOTS, size), np.float32), np.zeros((size, size), np.float32))
     words, truth = _sequences(texts, np.array([numbers[x] for x in labels], np.int64))
+    if not words:
+        return model
     flat, sizes = features(words)
     ends = np.cumsum(sizes)
     seen = np.full((SLOTS, size), 1e-3, np.float32)
@@ -182,8 +193,8 @@ def labelled_sample(docs: DataFrame, usable: Column, size: int = SAMPLE) -> tupl
 def identified(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` plus ``lang_pred`` and ``score``, the share of the text's words that speaks for it.
 
-    A NULL text or one without any letter is ``und`` with score 0.  Input
-    columns named like a result are replaced.
+    A NULL text or one without any letter is ``und`` with score 0.  Repeated rows
+    get a row each; input columns named like a result are replaced.
     """
     docs = docs.drop("lang_pred", "score")
 
