@@ -166,7 +166,9 @@ def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
             single, pairs = WordIndex(numbers, 2).phrases()
             codes = _codes(lang, words)
             for code, found in ((codes[single.word - 1], single), (_pair_codes(codes, single, pairs), pairs)):
-                yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.uint32).view(np.int32)), pa.array(found.count.astype(np.int32))], ["code", "n"])
+                half = code.astype(np.uint32)
+                order = np.argsort(half)  # neighbours share their first bytes, which compresses well
+                yield pa.RecordBatch.from_arrays([pa.array(half[order].view(np.int32)), pa.array(found.count[order].astype(np.int32))], ["code", "n"])
 
     # Half of each hash is enough: phrases that share it are counted together, so none is missed.
     # Each share has every code once, so nothing is gained by adding up before the exchange.
