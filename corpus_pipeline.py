@@ -22,31 +22,45 @@ from basecamp.sources.storage import checkpoint_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under one half."""
     model = toxicity.fit(*toxicity.labelled_sample(docs, read_table(spark, data_dir, "labels"), fold("doc_id", 5) != 0))
-    return toxicity.scored(docs, model).where("score < 0.5").drop("score")
+    return _together(toxicity.scored(_apart(docs), model).where("score < 0.5"), docs.columns)
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row for each kept id; rows without an id go on."""
-    known = docs.where("doc_id is not null").join(ids.where("doc_id is not null").distinct(), "doc_id", "left_semi")
-    return known.unionByName(docs.where("doc_id is null"))
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``rest``, where no result column can replace them."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("rest"))
+
+
+def _together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_apart`` put into one."""
+    return docs.select([c if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of equal texts."""
-    return _kept(docs, chunk_recipes.exact_duplicates(docs).where("kept").select("doc_id"))
+    """One row of each group of equal texts: that with the smallest id, or one without an id where none has any.
+
+    Rows are told apart by their place in the stored table, so one is left of rows that
+    repeat both id and text.
+    """
+    placed = _apart(docs).withColumn("place", F.monotonically_increasing_id())
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    kept = chunk_recipes.exact_duplicates(placed.select(named.alias("doc_id"), "text")).where("kept").select("doc_id.place")
+    return _together(placed.join(kept, "place", "left_semi"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _kept(docs, dart_minhash.near_duplicates(docs).where("kept").select("doc_id"))
+    """The document with the smallest id of each group of near copies; rows without an id go on."""
+    ids = dart_minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    known = docs.where("doc_id is not null").join(ids, "doc_id", "left_semi")
+    return known.unionByName(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; a document of which nothing is left goes."""
-    cut = repeated_passages.passages_removed(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = repeated_passages.passages_removed(_apart(docs)).where("n_removed = 0 or n_removed < n_words")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return cut.withColumn("text", text).withColumns(length).select(docs.columns)
+    return _together(cut.withColumn("text", text), docs.columns).withColumns(length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
