@@ -37,6 +37,8 @@ LONGEST = 4
 SHARE = 2_000_000
 #: Bits of the filter, a power of two.
 FILTER_BITS = 1 << 27
+#: Ranges of hashes in which pairs are exchanged.
+RANGES = 4096
 #: Parts of a language that are ranked apart first.
 PARTS = 64
 
@@ -158,6 +160,15 @@ def _pair_codes(words: np.ndarray, single: Phrases, pairs: Phrases) -> np.ndarra
     return mix(codes[pairs.first_part] * np.uint64(0x9E3779B97F4A7C15) + codes[pairs.rest])
 
 
+def _ranged(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Codes and counts with a row for each range of codes, which takes half the space of a row for each code."""
+    order = np.argsort(codes)
+    codes, counts = codes[order], counts[order].astype(np.int32)
+    offsets = np.searchsorted(codes, np.arange(RANGES + 1, dtype=np.uint64) * ((1 << 32) // RANGES)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)) for values in (codes.view(np.int32), counts)]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(RANGES, dtype=np.int32)), *lists], ["part", "codes", "counts"])
+
+
 def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
     """The filter: a bit is set for every word and pair that occurs ``least`` times or more."""
 
@@ -166,13 +177,13 @@ def _frequent_bits(docs: DataFrame, least: int) -> np.ndarray:
             single, pairs = WordIndex(numbers, 2).phrases()
             codes = _codes(lang, words)
             for code, found in ((codes[single.word - 1], single), (_pair_codes(codes, single, pairs), pairs)):
-                half = code.astype(np.uint32)
-                order = np.argsort(half)  # neighbours share their first bytes, which compresses well
-                yield pa.RecordBatch.from_arrays([pa.array(half[order].view(np.int32)), pa.array(found.count[order].astype(np.int32))], ["code", "n"])
+                yield _ranged(code.astype(np.uint32), found.count)
 
     # Half of each hash is enough: phrases that share it are counted together, so none is missed.
     # Each share has every code once, so nothing is gained by adding up before the exchange.
-    codes = docs.mapInArrow(counted, "code int, n int").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+    ranged = docs.mapInArrow(counted, "part int, codes array<int>, counts array<int>").repartition("part")
+    single = ranged.select("part", F.inline(F.arrays_zip("codes", "counts"))).toDF("part", "code", "n")
+    codes = single.groupBy("part", "code").agg(F.sum("n").alias("n"))
     place = F.pmod("code", F.lit(FILTER_BITS))
     words = codes.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(code, {FILTER_BITS}) & 63 as int))")).alias("bits")
