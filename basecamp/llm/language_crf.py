@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basecamp.llm.hashing import mix
+from basecamp.llm.hashing import mix, numbered
 from basecamp.llm.tables import looked_up, texts_of, with_fields
 
 #: Labelled documents the model is trained on, at most.
@@ -143,23 +143,26 @@ def fit(texts: list[str], labels: list[str], rounds: int = 3, rate: float = 0.5)
     Without any text that has a letter, it gives every text with one the first language.
     """
     languages = sorted(set(labels)) or [UNKNOWN]
-    numbers = {name: i for i, name in enumerate(languages)}
+    places = {name: i for i, name in enumerate(languages)}
     size = len(languages)
     model = Model(languages, np.zeros((SLOTS, size), np.float32), np.zeros((size, size), np.float32))
-    words, truth = _sequences(texts, np.array([numbers[x] for x in labels], np.int64))
+    words, truth = _sequences(texts, np.array([places[x] for x in labels], np.int64))
     if not words:
         return model
-    flat, sizes = features(words)
-    ends = np.cumsum(sizes)
+    distinct, numbers = numbered(words)
+    flat, sizes = features(distinct)
+    starts = np.cumsum(sizes) - sizes
     seen = np.full((SLOTS, size), 1e-3, np.float32)
     rng = np.random.default_rng(5)
     batch = 64 * STRETCH
     for _ in range(rounds):
         for first in rng.permutation(np.arange(0, len(words), batch)):
             last = min(first + batch, len(words))
-            own, counts = flat[ends[first] - sizes[first] : ends[last - 1]], sizes[first:last]
+            counts = sizes[numbers[first:last]]
+            begins = np.cumsum(counts) - counts
+            own = flat[np.arange(counts.sum()) + np.repeat(starts[numbers[first:last]] - begins, counts)]
             owner, root = np.repeat(np.arange(len(counts)), counts), np.sqrt(counts)[:, None].astype(np.float32)
-            evidence = np.add.reduceat(model.weights[own], np.cumsum(counts) - counts, axis=0) / root
+            evidence = np.add.reduceat(model.weights[own], begins, axis=0) / root
             chance = marginals(evidence, np.full((last - first) // STRETCH, STRETCH), model.transitions)
             gold = np.eye(size, dtype=np.float32)[truth[first:last]]
             used, place = np.unique(own, return_inverse=True)
