@@ -7,8 +7,9 @@ commas, doubled quotes and line breaks.  Writing quotes fields that need it,
 doubles inner quotes, keeps surrounding blanks and writes ISO dates and
 microsecond timestamps, so a write followed by a read returns the same values.
 
-Quoted line breaks make a single CSV file unsplittable, so a large input is
-read in parallel across its files; writers produce one file per partition.
+A file with line breaks inside quotes has to be read from its start by one
+task.  Reading looks for such lines first, and where there are none, splits
+large files over many tasks.
 """
 
 from __future__ import annotations
@@ -44,6 +45,17 @@ def _strict_decimal(name: str, dtype: T.DecimalType) -> Column:
     return F.when(text.isNull() | text.rlike(pattern), text.cast(dtype)).otherwise(F.raise_error(message)).alias(name)
 
 
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every line holds whole records, so that a file can be split at any line.
+
+    Inner quotes are doubled, so a value that goes on in the next line leaves an odd number of
+    quotes.  Lines of blanks, which are skipped when files are split, count as broken too.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    blank = (F.length("value") > 0) & (F.length(F.trim("value")) == 0)
+    return spark.read.text(path).where((quotes % 2 == 1) | blank).isEmpty()
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header into ``schema``; a wrong header or a malformed value raises an error.
 
@@ -59,7 +71,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         spark.read.options(**_COMMON)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", len(schema) == 1 or not _lines_are_records(spark, path))
         .schema(as_read)
         .csv(path)
     )
