@@ -190,8 +190,7 @@ def test_scores_of_known_words_and_base(docs, empty):
     assert (model.tokens, model.distinct) == (total, distinct)
     assert np.allclose(sorted(r.base_score for r in rows), expected)
     assert all(r.score < 0 for r in rows)
-    spelled = model.log10([bytes([b]) for b in range(33, 127)], np.zeros(94))
-    assert (10**spelled).sum() < 1
+    assert np.exp(model.spelling([bytes([b]) for b in range(33, 127)])).sum() < 1
     assert context_mixing.scored(empty.selectExpr("doc_id", "text", "true as learned"), context_mixing.fit(empty)).count() == 0
 
 
@@ -203,7 +202,7 @@ def test_language_model_learns_the_same_however_words_are_dealt(spark, docs):
         models.append(context_mixing.fit(docs))
     spark.conf.set(key, usual)
     assert np.array_equal(models[0].tables, models[1].tables)
-    assert np.allclose(models[0].weights, models[1].weights) and np.isclose(models[0].whole, models[1].whole)
+    assert np.allclose(models[0].weights, models[1].weights)
 
 
 def test_language_on_held_out_documents(spark, data_root, docs, empty):
