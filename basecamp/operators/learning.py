@@ -52,8 +52,12 @@ def customer_features(customer_metrics: DataFrame) -> DataFrame:
 
 
 def customer_segments(customer_metrics: DataFrame, k: int = 4, seed: int = 42, model_path: str | None = None) -> DataFrame:
-    """Cluster customers into ``k`` segments by k-means on standardised behaviour features."""
-    features = customer_features(customer_metrics)
+    """Cluster customers into ``k`` segments by k-means on standardised behaviour features.
+
+    The features are held while the model is fitted: k-means reads them twice
+    side by side in one task, and needs the same rows in the same order.
+    """
+    features = customer_features(customer_metrics).persist()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
@@ -61,7 +65,10 @@ def customer_segments(customer_metrics: DataFrame, k: int = 4, seed: int = 42, m
             KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(features)
+    try:
+        model = pipeline.fit(features)
+    finally:
+        features.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model.transform(features).select(

@@ -48,3 +48,16 @@ def test_segments_cover_every_customer(spark, sf_small, scratch_dir):
     metrics = jobs.customer_metrics(spark, sf_small)
     assert segments.count() == metrics.count()
     assert {r[0] for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_segments_of_customers_from_sorted_joins(spark, sf_small, scratch_dir):
+    """Tables too large to broadcast are joined by sorting."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        segments = jobs.customer_segments(spark, sf_small, root=scratch_dir)
+        assert segments.count() == jobs.customer_metrics(spark, sf_small).count()
+    finally:
+        for name in names:
+            spark.conf.unset(name)
