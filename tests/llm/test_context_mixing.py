@@ -93,3 +93,10 @@ def test_beats_word_frequencies_on_held_out_documents(spark, data_root):
     held_out = context_mixing.scored(docs, context_mixing.fit(docs.where("learned"))).where("not learned")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert 0 > score > 0.95 * base
+
+
+def test_spelling_is_learned_from_every_word(spark):
+    texts = [" ".join(["eat", "tea", "ate", "at"][(i + k) % 4] for k in range(100)) for i in range(400)]
+    model = context_mixing.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    symbols = sum(len(t) + 2 for t in texts)  # Every letter and a space after each word, and one for the end.
+    assert model.refined.sum() == 5 * symbols
