@@ -1,4 +1,4 @@
-"""Join helpers that keep hot NULL keys out of the shuffle."""
+"""Join helpers: hot NULL keys stay out of the shuffle, and partitions grow in number, not in size."""
 
 from __future__ import annotations
 
@@ -24,3 +24,15 @@ def left_join_non_null(left: DataFrame, right: DataFrame, keys: str | Sequence[s
     missing = [F.lit(None).cast(types[c]).alias(c) for c in right.columns if c not in keys]
     aside = left.where(~has_keys).select(*left.columns, *missing)
     return joined.unionByName(aside)
+
+
+#: Bytes per partition, as Spark estimates them from the files and the columns read.
+PARTITION_BYTES = 4 << 20
+
+
+def partitions_for(df: DataFrame) -> int:
+    """How many partitions to deal ``df`` into: the session's number, or more if they would exceed PARTITION_BYTES."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # Spark gives rows that come from no file an enormous size.
+    known = size if size < 1 << 50 else 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), known // PARTITION_BYTES)

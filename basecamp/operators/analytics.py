@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basecamp.functions.joins import left_join_non_null
+from basecamp.functions.joins import left_join_non_null, partitions_for
 from basecamp.functions.measures import as_date, count_where, days_between, money, ratio, utc_date
 from basecamp.operators.versions import latest_versions
 from basecamp.schemas import BOOKING_STATUSES
@@ -369,28 +369,42 @@ def rating_distribution_by_adventure(
     return reviews.select("adventure_id", "rating", "reviews", ratio(F.col("reviews"), per_adventure).alias("share"))
 
 
+def _with_cohort(per_month: DataFrame, stg_customers: DataFrame, partitions: int) -> DataFrame:
+    """Rows per (customer_id, month) of customers with a customer row, with ``cohort_month`` and ``months_since``.
+
+    A customer has one row for each month here, so even the busiest account
+    is small, and a single sort serves both the join and the first month.
+    """
+    known = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull())
+    cohort_month = F.min("month").over(Window.partitionBy("customer_id"))
+    months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return (
+        per_month.repartition(partitions, "customer_id")
+        .join(known, "customer_id", "left_semi")
+        .withColumn("cohort_month", cohort_month)
+        .where(F.col("cohort_month").isNotNull())
+        .withColumn("months_since", months_since.cast("int"))
+    )
+
+
+def _cohort_size(customers: str) -> Column:
+    """Customers of the cohort: those of its first month, in which each of them booked."""
+    return F.max(F.when(F.col("months_since") == 0, F.col(customers))).over(Window.partitionBy("cohort_month"))
+
+
 def booking_cohort_retention(stg_bookings: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Customers by month of first booking, and how many of them book in each later month."""
-    known = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    activity = (
-        stg_bookings.join(known, "customer_id", "left_semi")
-        .where(F.col("booking_date").isNotNull())
-        .select("customer_id", F.trunc("booking_date", "month").alias("month"))
-        .distinct()
+    booked = stg_bookings.where(F.col("customer_id").isNotNull() & F.col("booking_date").isNotNull()).select(
+        "customer_id", F.trunc("booking_date", "month").alias("month")
     )
-    cohorts = activity.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    months_since = (
-        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    ).cast("int")
+    partitions = partitions_for(booked)
+    activity = booked.repartition(partitions, "customer_id", "month").distinct()
     active = (
-        activity.join(cohorts, "customer_id", "inner")
-        .groupBy("cohort_month", months_since.alias("months_since"))
+        _with_cohort(activity, stg_customers, partitions)
+        .groupBy("cohort_month", "months_since")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return active.join(sizes, "cohort_month", "inner").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers"
-    )
+    return active.select("cohort_month", "months_since", _cohort_size("active_customers").alias("cohort_size"), "active_customers")
 
 
 def lead_time_by_difficulty(stg_bookings: DataFrame, stg_adventures: DataFrame) -> DataFrame:

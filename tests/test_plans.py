@@ -5,6 +5,7 @@ import re
 import pytest
 
 from basecamp import jobs
+from basecamp.functions import joins
 from basecamp.operators import quality
 
 PLAN_JOBS = [
@@ -161,3 +162,12 @@ def test_checks_share_one_exchange_of_keys(spark, odd_dir):
     plan = _plan(quality.check_failures(stored, quality.DECLARED_CHECKS))
     assert _hash_exchanges(plan) == 1 and len(re.findall(r"Exchange SinglePartition", plan)) <= 1
     assert "Join" not in plan and len(re.findall(r"Scan|LocalTable", plan)) <= len(names)
+
+
+@pytest.mark.parametrize("job", [jobs.booking_cohort_retention])
+def test_cohorts_use_more_partitions_for_larger_tables(spark, sf_small, monkeypatch, job):
+    monkeypatch.setattr(joins, "PARTITION_BYTES", 200)
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    by_customer = [int(n) for n in re.findall(r"hashpartitioning\(customer_id[^()]*, (\d+)\)", plan)]
+    assert by_customer and min(by_customer) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
