@@ -547,33 +547,36 @@ def payment_shortfall_report(fct: DataFrame, dim_adventures: DataFrame) -> DataF
     )
 
 
-def customer_value_by_cohort(fct: DataFrame, stg_customers: DataFrame) -> DataFrame:
+def customer_value_by_cohort(fct: DataFrame, stg_customers: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spend curve per first-booking cohort: what a cohort's customers paid in each later month, and in total so far.
 
     Customers are those with a customer row; a customer's cohort is the month
     of their earliest booking.  Per (cohort_month, months_since): bookings
     made in that month, their payments (refunds included, as in the fact),
-    the cohort's running total and that total per cohort customer.
+    the cohort's running total and that total per cohort customer.  The fact
+    is dealt into ``partitions`` parts, by default as many as its size needs.
     """
-    known = stg_customers.select("customer_id").where(F.col("customer_id").isNotNull())
+    partitions = partitions or partitions_for(fct)
     per_month = (
-        fct.join(known, "customer_id", "left_semi")
-        .groupBy("customer_id", F.trunc("booking_date", "month").alias("month"))
+        fct.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.trunc("booking_date", "month").alias("month"), "total_paid_usd")
+        .repartition(partitions, "customer_id", "month")
+        .groupBy("customer_id", "month")
         .agg(F.count(F.lit(1)).alias("_b"), F.sum("total_paid_usd").alias("_paid"))
     )
-    cohorts = per_month.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    months_since = (
-        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    ).cast("int")
     curve = (
-        per_month.join(cohorts, "customer_id", "inner")
-        .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.sum("_b").cast("long").alias("bookings"), money(F.coalesce(F.sum("_paid"), F.lit(0))).alias("spend_usd"))
+        _with_cohort(per_month, stg_customers, partitions)
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            F.count(F.lit(1)).alias("_customers"),
+            F.sum("_b").cast("long").alias("bookings"),
+            money(F.coalesce(F.sum("_paid"), F.lit(0))).alias("spend_usd"),
+        )
+        .withColumn("cohort_size", _cohort_size("_customers"))
     )
     so_far = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = money(F.sum("spend_usd").over(so_far))
-    return curve.join(sizes, "cohort_month", "inner").select(
+    return curve.select(
         "cohort_month",
         "months_since",
         "cohort_size",

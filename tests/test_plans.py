@@ -164,7 +164,7 @@ def test_checks_share_one_exchange_of_keys(spark, odd_dir):
     assert "Join" not in plan and len(re.findall(r"Scan|LocalTable", plan)) <= len(names)
 
 
-@pytest.mark.parametrize("job", [jobs.booking_cohort_retention])
+@pytest.mark.parametrize("job", [jobs.booking_cohort_retention, jobs.customer_value_by_cohort])
 def test_cohorts_use_more_partitions_for_larger_tables(spark, sf_small, monkeypatch, job):
     monkeypatch.setattr(joins, "PARTITION_BYTES", 200)
     plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
