@@ -31,6 +31,8 @@ END_ID = 1
 #: Tokens a packing group holds on average: some 250 sequences, of which at most about one stays half empty.
 GROUP_TOKENS = 1 << 20
 _REMEMBERED = 1_000_000
+#: Texts encoded at a time.
+_TOGETHER = 500
 _STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t\n])")
 
 
@@ -89,28 +91,21 @@ def encode_words(texts: list[bytes], vocabulary: str) -> list[bytes]:
     """
     encoder = _encoder(vocabulary)
     out = []
-    for at in range(0, len(texts), 500):
+    for at in range(0, len(texts), _TOGETHER):
         if len(encoder.known) > _REMEMBERED:
             encoder.known.clear()
-        out += map(b"".join, looked_up([encoder.plain(t).split() for t in texts[at : at + 500]], encoder.known, encoder.learn))
+        out += map(b"".join, looked_up([encoder.plain(t).split() for t in texts[at : at + _TOGETHER]], encoder.known, encoder.learn))
     return out
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of every document.
-
-    ``vocabulary`` is the text of a tokenizer file.  Each document ends with
-    ``end_id``; only a document longer than ``capacity`` has several pieces.
-    A NULL text counts as empty and gives the end token alone.
-    """
+def cut_texts(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of all texts, given out after every few texts, so that a task never holds the ids of a whole batch."""
     end = np.array([end_id], "<u4").tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+    for batch in batches:
+        for first in range(0, batch.num_rows, _TOGETHER):
+            some = batch.slice(first, _TOGETHER)
             rows, piece, start, ids = [], [], [], []
-            for row, own in enumerate(encode_words(texts_of(batch), vocabulary)):
+            for row, own in enumerate(encode_words(texts_of(some), vocabulary)):
                 own += end
                 for number, at in enumerate(range(0, len(own), 4 * capacity)):
                     rows.append(row)
@@ -118,11 +113,23 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
                     start.append(at // 4)
                     ids.append(own[at : at + 4 * capacity])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                [some.column("doc_id").take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
                  pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                 ["doc_id", "piece", "start", "length", "ids"],
             )
 
+
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of every document.
+
+    ``vocabulary`` is the text of a tokenizer file.  Each document ends with
+    ``end_id``; only a document longer than ``capacity`` has several pieces.
+    A NULL text counts as empty and gives the end token alone.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_texts(batches, vocabulary, capacity, end_id)
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 

@@ -136,6 +136,14 @@ def test_packing_keeps_every_token_once(spark, docs, empty):
     assert packing.packed_sequences(packing.token_pieces(empty, vocabulary)).count() == 0
 
 
+def test_token_ids_are_given_out_before_the_whole_batch_is_encoded():
+    texts = [f"made up {i}" for i in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array(texts)], ["doc_id", "text"])
+    parts = list(packing.cut_texts(iter([batch]), tokenizer_file("word_bpe_49k.json"), packing.CAPACITY, packing.END_ID))
+    assert max(p.num_rows for p in parts) <= 500
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(2000))
+
+
 def test_encoding_matches_the_tokenizer():
     text = tokenizer_file("byte_bpe_50k.json")
     tokenizer, bpe, rng = Tokenizer.from_str(text), speculative_bpe.Vocabulary(text), random.Random(2)
