@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from basecamp.llm import context_mixing
@@ -73,6 +74,22 @@ def test_scores_match_a_calculation_word_by_word(spark):
     assert np.allclose([s for _, s in got], [s for _, s in sorted(expected)], rtol=1e-5)
 
 
+def test_words_are_split_at_white_space_only():
+    texts = [*_made_up(), "\x0b\x0c A\x1cB\r\n\tc\x85d\u00a0é ", "\x00", " "]
+    found, sizes = context_mixing.words_of(pa.table({"text": texts}))
+    assert found.cast(pa.binary()).to_pylist() == [w for t in texts for w in _words(t)]
+    assert sizes.tolist() == [len(_words(t)) for t in texts]
+
+
+def test_words_that_begin_alike_share_their_steps():
+    words = [b"", b"tea", b"team", b"teams", b"tears", b"zebra"]
+    counts = np.array([9, 5, 1, 4, 2, 3])
+    alone = sum(context_mixing.tallied([w], counts[i : i + 1]) for i, w in enumerate(words))
+    assert (context_mixing.tallied(words, counts) == alone).all()
+    steps = [len(symbols) for symbols, _, _ in context_mixing.merged_steps(words, counts)]
+    assert steps == [len(" " "tea " "m " "s " "rs " "zebra ")]
+
+
 def test_texts_are_scored_alike_alone_and_together():
     rng = np.random.default_rng(2)
     sizes = np.array([1, 700, 3, 40, 1])
