@@ -1,11 +1,12 @@
 """Similar lines are found exactly and only later ones are removed."""
 
 import re
+import time
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from basecamp.llm.line_similarity import lines_removed, matched_lines
+from basecamp.llm.line_similarity import _written, lines_removed, matched_lines
 
 #: Invented lines; the second and third differ from the first in one word of ten.
 BASE = "one two three four five six seven eight nine ten"
@@ -61,3 +62,17 @@ def test_finds_every_match_among_small_variations(spark):
 
 def test_empty_table(spark):
     assert lines_removed(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_written_steps_leave_no_exchanged_rows_on_disk(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def exchanged() -> set[str]:
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = exchanged()
+    _written(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), str(tmp_path), "counts")
+    ends = time.monotonic() + 5
+    while exchanged() - before and time.monotonic() < ends:
+        time.sleep(0.1)
+    assert not exchanged() - before
