@@ -14,16 +14,16 @@ import functools
 import json
 import operator
 import os
-import re
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basecamp.llm.tables import looked_up, texts_of, unused_name, with_fields
+from basecamp.llm.tables import joined, texts_of, unused_name, with_fields
 from basecamp.sources.storage import checkpoint_dir
 
 CAPACITY = 4096
@@ -33,7 +33,7 @@ GROUP_TOKENS = 1 << 20
 _REMEMBERED = 1_000_000
 #: Texts encoded at a time.
 _TOGETHER = 500
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \t\n])")
+_STOPS = (b".", b",")
 
 
 class _Encoder:
@@ -45,18 +45,33 @@ class _Encoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._lower = '"Lowercase"' in vocabulary
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
         suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
         ids = self._tokenizer.get_vocab(with_added_tokens=True)
         self._ends = np.zeros(max(ids.values()) + 1, bool)
         self._ends[[i for t, i in ids.items() if suffix and t.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def plain(self, text: bytes) -> bytes:
-        """The text in lower case and with stops and commas that end a word set apart, which leaves its tokens as they are."""
-        if not self._lower or any(s.encode() in text.lower() for s in self._special):
-            return text
-        return _STOP.sub(rb" \1", text.lower())
+    def plain(self, texts: list[bytes]) -> tuple[list[bytes], bool]:
+        """The texts in lower case, which leaves their tokens as they are, and whether that could be done.
+
+        Not if case matters to the vocabulary or a text may hold a special token.
+        """
+        lower = [t.lower() for t in texts]
+        if not self._lower or any(s in t for s in self._special for t in lower):
+            return texts, False
+        return lower, True
+
+    def ids(self, words: list[bytes], plain: bool) -> list[bytes]:
+        """Token ids of each word; in plain texts a word and the stop or comma at its end are encoded apart."""
+        known = self.known
+        found = list(map(known.get, words))
+        places = [n for n, ids in enumerate(found) if ids is None]
+        parts = [(w[:-1], w[-1:]) if plain and w[-1:] in _STOPS and w[-2:-1].islower() else (w,) for w in map(words.__getitem__, places)]
+        self.learn([p for p in set(chain.from_iterable(parts)) if p not in known])
+        for n, own in zip(places, parts):
+            found[n] = b"".join([known[p] for p in own])
+        return found
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words: those of letters alone many at once, told apart by their end-of-word tokens."""
@@ -90,12 +105,11 @@ def encode_words(texts: list[bytes], vocabulary: str) -> list[bytes]:
     between ASCII white space is encoded once and remembered.
     """
     encoder = _encoder(vocabulary)
-    out = []
-    for at in range(0, len(texts), _TOGETHER):
-        if len(encoder.known) > _REMEMBERED:
-            encoder.known.clear()
-        out += map(b"".join, looked_up([encoder.plain(t).split() for t in texts[at : at + _TOGETHER]], encoder.known, encoder.learn))
-    return out
+    if len(encoder.known) > _REMEMBERED:
+        encoder.known.clear()
+    texts, plain = encoder.plain(texts)
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    return joined(words.flatten().cast(pa.large_binary()), np.asarray(words.offsets), lambda distinct: encoder.ids(distinct, plain))
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:

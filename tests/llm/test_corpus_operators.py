@@ -235,3 +235,23 @@ def test_toxicity_on_held_out_documents(spark, docs, empty):
     assert toxicity.scored(docs, model).where("score between 0 and 1").count() == docs.count()
     assert toxicity.scored(empty, model).count() == 0
     assert toxicity.fit([], np.zeros(0, bool)).bias < 0
+
+
+def test_repeated_words_are_looked_up_once():
+    class Counting(dict):
+        asked = 0
+
+        def get(self, word):
+            self.asked += 1
+            return super().get(word)
+
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    encoder = packing._encoder(vocabulary)
+    before, encoder.known = encoder.known, Counting()
+    try:
+        ids = packing.encode_words([b"two words, two words\n"] * 50, vocabulary)
+        assert encoder.known.asked <= 10
+    finally:
+        encoder.known = before
+    expected = Tokenizer.from_str(vocabulary).encode("two words, two words", add_special_tokens=False).ids
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [expected] * 50
