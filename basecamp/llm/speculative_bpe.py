@@ -14,13 +14,14 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from basecamp.llm.tables import looked_up, texts_of, with_fields
+from basecamp.llm.tables import joined, texts_of, with_fields
 
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run without white space together with the space before it; tokens never cross the runs' borders.
@@ -29,7 +30,13 @@ _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _LATIN = re.compile("[\x00-\u024f]*")
 _NEVER = 1 << 40
+#: Lengths of tokens to try where no longer token starts.
+_SHORT = (2, 1)
+#: Bytes from which on a word's pairs are kept in a heap.
+_LONG = 64
 _REMEMBERED = 700_000
+#: Texts encoded or decoded at a time.
+_TOGETHER = 250
 
 
 def _byte_letters() -> dict[str, int]:
@@ -69,19 +76,38 @@ class Vocabulary:
         keys = a << 32 | b
         order = np.argsort(keys)
         self._keys, self._key_rank = keys[order], order
-        self._single = {self.bytes[i]: i for i in range(size) if len(self.bytes[i]) == 1 and i not in self.special.values()}
+        self._single = {self.bytes[i][0]: i for i in range(size) if len(self.bytes[i]) == 1 and i not in self.special.values()}
         whole = [i for t, i in ids.items() if t not in self.special and self.merge(self.bytes[i]) == [i]]
         self._tokens = {self.bytes[i]: i for i in whole}
-        # The longest token that starts with each three bytes; shorter starts only occur at a word's end.
-        self._longest: dict[bytes, int] = {}
+        # The lengths of the tokens that start with each three bytes, longest first; shorter starts only occur at a word's end.
+        lengths: dict[bytes, set[int]] = {}
         for token in self._tokens:
-            self._longest[token[:3]] = max(len(token), self._longest.get(token[:3], 0))
+            lengths.setdefault(token[:3], {1, 2}).add(len(token))
+        self._lengths = {start: sorted(own, reverse=True) for start, own in lengths.items()}
         self._pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self._known: dict[str, bytes] = {}
+        self._special_ids = {t: np.array([i], "<i4").tobytes() for t, i in self.special.items()}
+        self._known: dict[str, bytes] = dict(self._special_ids)
 
     def merge(self, word: bytes) -> list[int]:
         """The word's tokens by merging pairs in order of rank, leftmost first."""
-        ids = [self._single[word[i : i + 1]] for i in range(len(word))]
+        ids = [self._single[b] for b in word]
+        return self._merge_long(ids) if len(ids) > _LONG else self._merge_short(ids)
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        rank = self._rank.get
+        ranks = [rank(pair, _NEVER) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < _NEVER:
+            i = ranks.index(best)
+            ids[i : i + 2] = [self._made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), _NEVER)
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), _NEVER)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of pairs, whose time does not grow with the square of the length."""
         after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
         heap = [(self._rank[p], i, *p) for i, p in enumerate(zip(ids, ids[1:])) if p in self._rank]
         heapq.heapify(heap)
@@ -102,13 +128,13 @@ class Vocabulary:
         """Greedy longest match."""
         if (whole := self._tokens.get(word)) is not None:
             return [whole]
-        out, at, tokens, longest = [], 0, self._tokens, self._longest
+        out, at, tokens, lengths = [], 0, self._tokens, self._lengths
         while at < len(word):
-            end = at + longest.get(word[at : at + 3], 2)
-            while (found := tokens.get(word[at:end])) is None:
-                end -= 1
+            for length in lengths.get(word[at : at + 3], _SHORT):
+                if (found := tokens.get(word[at : at + length])) is not None:
+                    break
             out.append(found)
-            at = end
+            at += len(self.bytes[found])
         return out
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -134,44 +160,57 @@ class Vocabulary:
             todo = todo[on]
         return fine
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         guesses = [self.guess(w) for w in words]
-        sizes = np.array([len(g) for g in guesses])
-        flat = np.array([t for g in guesses for t in g], np.int64)
+        sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
+        flat = np.fromiter(chain.from_iterable(guesses), np.int64, sizes.sum())
         owner = np.repeat(np.arange(len(words)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, place = np.unique(flat[inner] << 32 | flat[inner + 1], return_inverse=True)
         fine = self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)[place]
         for i in np.unique(owner[inner[~fine]]).tolist():
             guesses[i] = self.merge(words[i])
-        return guesses
+        ends = np.cumsum(np.fromiter(map(len, guesses), np.int64, len(guesses))) * 4
+        ids = np.fromiter(chain.from_iterable(guesses), "<i4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def _learn(self, runs: list[str]) -> None:
+        """Remember the tokens of new runs; a word that is known as a run of its own is not encoded again."""
+        known = self._known
         split = [
-            _WORDS.findall(r) if _LATIN.fullmatch(r) else [r[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(r)] for r in runs
+            ([r] if r[1:].isalpha() and (r[0] == " " or r[0].isalpha()) else _WORDS.findall(r))
+            if _LATIN.fullmatch(r)
+            else [r[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(r)]
+            for r in runs
         ]
-        words = list({w for s in split for w in s})
-        ids = dict(zip(words, (np.array(i, "<i4").tobytes() for i in self._encode_words([w.encode() for w in words]))))
-        self._known.update(zip(runs, (b"".join([ids[w] for w in s]) for s in split)))
+        words = [w for w in set(chain.from_iterable(split)) if w not in known]
+        ids = dict(zip(words, self._encode_words([w.encode() for w in words])))
+        known.update([(r, ids[r] if len(own) == 1 else b"".join([ids[w] if w in ids else known[w] for w in own])) for r, own in zip(runs, split)])
+
+    def _ids(self, runs: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, runs))
+        places = [n for n, ids in enumerate(found) if ids is None]
+        if places:
+            self._learn([runs[n] for n in places])
+            for n in places:
+                found[n] = self._known[runs[n]]
+        return found
+
+    def _runs(self, text: str) -> list[str]:
+        """The runs of a text; special tokens are runs of their own."""
+        if not any(s in text for s in self.special):
+            return _RUNS.findall(text)
+        return [r for part in self._pattern.split(text) for r in ([part] if part in self.special else _RUNS.findall(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers; special tokens in a text count as such."""
         out = []
-        for at in range(0, len(texts), 200):
+        for at in range(0, len(texts), _TOGETHER):
             if len(self._known) > _REMEMBERED:
-                self._known.clear()
-            out += self._encode_some(texts[at : at + 200])
-        return out
-
-    def _encode_some(self, texts: list[str]) -> list[bytes]:
-        if not any(s in t for s in self.special for t in texts):
-            return list(map(b"".join, looked_up([_RUNS.findall(t) for t in texts], self._known, self._learn)))
-        out = []
-        for text in texts:
-            parts = self._pattern.split(text)
-            ids = looked_up([[] if p in self.special else _RUNS.findall(p) for p in parts], self._known, self._learn)
-            special = [np.array([self.special[p]], "<i4").tobytes() if p in self.special else b"" for p in parts]
-            out.append(b"".join(b"".join(i) + s for i, s in zip(ids, special)))
+                self._known = dict(self._special_ids)
+            runs = [self._runs(t) for t in texts[at : at + _TOGETHER]]
+            bounds = np.cumsum([0, *map(len, runs)])
+            out += joined(pa.array(chain.from_iterable(runs), pa.large_string()), bounds, self._ids)
         return out
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -198,8 +237,8 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary_of(vocabulary)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, _TOGETHER):
+                some = batch.slice(at, _TOGETHER)
                 ids = bpe.encode([t.decode() for t in texts_of(some)])
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
@@ -215,8 +254,10 @@ def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary_of(vocabulary)
         for batch in batches:
-            texts = pa.array(bpe.decode(batch.column("ids")), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+            for at in range(0, batch.num_rows, _TOGETHER):
+                some = batch.slice(at, _TOGETHER)
+                texts = pa.array(bpe.decode(some.column("ids")), pa.string())
+                yield pa.RecordBatch.from_arrays([*some.columns, texts], [*some.schema.names, "text"])
 
     tokens = tokens.select("doc_id", "ids")
     return tokens.mapInArrow(decode, with_fields(tokens, text="string"))

@@ -255,3 +255,12 @@ def test_repeated_words_are_looked_up_once():
         encoder.known = before
     expected = Tokenizer.from_str(vocabulary).encode("two words, two words", add_special_tokens=False).ids
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [expected] * 50
+
+
+def test_known_words_are_not_encoded_again_with_a_comma():
+    bpe = speculative_bpe.Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    bpe.encode(["two unwordly words"])
+    guess, guessed = bpe.guess, []
+    bpe.guess = lambda word: guessed.append(word) or guess(word)
+    bpe.encode(["two unwordly, words."])
+    assert sorted(guessed) == [b",", b"."]
